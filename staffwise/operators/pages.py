@@ -99,15 +99,12 @@ def issue_rows(usable: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def flatten_issues(rows: DataFrame) -> DataFrame:
+def flatten_issues(rows: DataFrame, keep: tuple[str, ...] = ("run_id", "page_id", "position", "start_at")) -> DataFrame:
     """Typed task fields of each issue, with the ingest's date, time and text rules."""
     issue = F.from_json("raw_issue", _ISSUE_SCHEMA)
     fields = issue["fields"]
     return rows.select(
-        "run_id",
-        "page_id",
-        "position",
-        "start_at",
+        *keep,
         issue["key"].alias("issue_key"),
         parse_changed_at(fields["statuscategorychangedate"]).alias("changed_at"),
         F.coalesce(fields["timespent"], F.lit(0).cast("long")).alias("spent_seconds"),

@@ -12,7 +12,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.columns import midnight, run_stamp
@@ -187,8 +187,7 @@ def recommend_stage(spark: SparkSession, store: TableStore, as_of: dt.date = DEF
     ranked = scored.withColumn(
         "rank",
         F.row_number().over(
-            __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("task_key").orderBy(
-                F.col("score").desc(), F.col("employee_code"))
+            Window.partitionBy("task_key").orderBy(F.col("score").desc(), F.col("employee_code"))
         ).cast("int"),
     ).where(F.col("rank") <= matching.TOP_K)
     gated = matching.gate_requirements(ranked, tasks, employees)
