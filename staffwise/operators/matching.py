@@ -608,3 +608,13 @@ SELECT employee_code, month,
        (160000000 - coalesce(sum(load_micro) FILTER (WHERE accepted), 0)) / 1000000.0 AS free_hours
 FROM walk GROUP BY ALL
 """
+
+COLLECT_CANDIDATES_BY_MATCH_SQL = _ALLOCATION_CTE + """
+SELECT w.task_key,
+       list(struct_pack(employee_code := w.employee_code, score := round_even(w.score, 4),
+                        updated_at := TIMESTAMP '2025-10-16 00:00:00') ORDER BY w.rank) AS candidates,
+       coalesce(bool_or(w.employee_code = t.assignee_code), false) AS assignee_in_candidates
+FROM walk w JOIN tasks t ON w.task_key = t.task_key
+WHERE w.accepted
+GROUP BY w.task_key
+"""

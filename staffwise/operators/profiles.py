@@ -189,3 +189,17 @@ SELECT e.employee_id, e.employee_code, span.last_at,
        coalesce(span.last_at > TIMESTAMP '2025-08-17 00:00:00', false) AS is_active
 FROM employees e LEFT JOIN span ON e.employee_code = span.employee_code
 """
+
+EMPLOYEE_PROFILES_SQL = """
+WITH lv AS (""" + EMPLOYEE_SKILL_LEVELS_SQL + """),
+fl AS (""" + EMPLOYEE_ACTIVE_FLAGS_SQL + """),
+nested AS (
+  SELECT employee_code,
+         list(struct_pack(skill := skill, level := level, updated_at := TIMESTAMP '2025-10-16 00:00:00')
+              ORDER BY skill) AS skills
+  FROM lv GROUP BY employee_code
+)
+SELECT e.employee_id, e.employee_code, coalesce(n.skills, e.skills) AS skills, coalesce(fl.is_active, false) AS is_active
+FROM employees e LEFT JOIN nested n ON e.employee_code = n.employee_code
+LEFT JOIN fl ON e.employee_id = fl.employee_id
+"""
