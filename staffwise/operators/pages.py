@@ -34,10 +34,15 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
     Usable: status 200 and a body that is a JSON object whose ``issues`` is an array.
     """
+    return classify_rows(distinct_pages(pages))
+
+
+def classify_rows(pages: DataFrame) -> DataFrame:
+    """``classify_pages`` without removing repeated rows (a narrow, per-row step)."""
     parsed = F.try_parse_json(F.col("body"))
     issues = F.try_variant_get(parsed, "$.issues", "array<variant>")
     return (
-        distinct_pages(pages)
+        pages
         .withColumn("_issues", F.when(F.col("status_code") == 200, issues))
         .withColumn(
             "reason",

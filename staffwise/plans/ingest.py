@@ -108,24 +108,41 @@ class IngestResult:
 def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore, run_dir: str) -> IngestResult:
     """Ingest landed pages into new snapshots of the stored tables.
 
-    Writes, under ``run_dir``: ``quarantine`` (unusable pages with reason
-    and body), ``runs`` (run health; skipped runs contribute nothing),
-    ``records`` (the flattened, pseudonymised issues) and ``violations``
-    (constraint report); and new tasks, employees and projects snapshots in
-    ``store``.  Inputs are read from the store's current snapshots, which
-    are never overwritten, so a rerun after a stop gives the same tables.
+    Writes, under ``run_dir``: ``page_log`` (one classified row per landed
+    row; bodies kept only for unusable pages), ``quarantine`` (unusable
+    pages with reason and body), ``runs`` (run health; skipped runs
+    contribute nothing), ``records`` (flattened, pseudonymised issues) and
+    ``violations`` (constraint report); and new tasks, employees and
+    projects snapshots in ``store``.
+
+    Page bodies are parsed once to classify them and once more, for usable
+    pages only, to flatten their issues; they are never shuffled.  Repeated
+    page rows only repeat identical records, which the per-key ``max_by``
+    and the distinct dimensions absorb, so they are not removed from the
+    bodies.  Inputs are the store's current snapshots, which are never
+    overwritten, so a rerun after a stop gives the same tables.
     """
     stamp = F.lit(spark.range(1).select(run_stamp()).first()[0]).cast("timestamp_ntz")
-    classified = pages.classify_pages(issue_pages)
-    pages.quarantined_pages(classified).write.mode("errorifexists").parquet(os.path.join(run_dir, "quarantine"))
-    fetches = pages.fetch_health(classified)
-    runs = pages.run_health(fetches)
-    runs.write.mode("errorifexists").parquet(os.path.join(run_dir, "runs"))
-    runs = spark.read.parquet(os.path.join(run_dir, "runs"))
 
-    rows = pages.issue_rows(pages.usable_pages(classified, runs))
+    log_path = os.path.join(run_dir, "page_log")
+    pages.classify_rows(issue_pages).withColumn(
+        "body", F.when(F.col("reason").isNotNull(), F.col("body"))
+    ).write.mode("errorifexists").parquet(log_path)
+    page_log = spark.read.parquet(log_path)
+    index = page_log.drop("body", "error").dropDuplicates(["page_id"])
+
+    quarantine_path = os.path.join(run_dir, "quarantine")
+    pages.quarantined_pages(page_log.where(F.col("reason").isNotNull()).dropDuplicates(["page_id"])).write.mode(
+        "errorifexists"
+    ).parquet(quarantine_path)
+    runs_path = os.path.join(run_dir, "runs")
+    pages.run_health(pages.fetch_health(index)).write.mode("errorifexists").parquet(runs_path)
+    runs = spark.read.parquet(runs_path)
+
+    usable_ids = pages.usable_pages(index, runs).select("page_id")
+    usable = issue_pages.join(usable_ids, "page_id", "left_semi")
     records_path = os.path.join(run_dir, "records")
-    pages.pseudonymise(pages.flatten_issues(rows)).write.mode("errorifexists").parquet(records_path)
+    pages.pseudonymise(pages.flatten_issues(pages.issue_rows(usable))).write.mode("errorifexists").parquet(records_path)
     records = spark.read.parquet(records_path)
 
     dims = pages.batch_dimensions(records)
@@ -146,7 +163,7 @@ def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore,
         tasks=tasks,
         employees=employees,
         projects=projects,
-        quarantine=spark.read.parquet(os.path.join(run_dir, "quarantine")),
+        quarantine=spark.read.parquet(quarantine_path),
         runs=runs,
         violations=spark.read.parquet(violations_path),
         run_dir=run_dir,

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from staffwise.operators import labels as L
 from staffwise.operators import matching, profiles
@@ -74,14 +75,28 @@ def top_corpus_terms(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
 
 
 def text_factor_model(docs: DataFrame, k: int = TF.MAX_FACTORS):
-    """Fit the text-factor model on documents: (idf, right singular vectors, k)."""
-    vocab = TF.top_terms(docs).select("term", (F.col("rank") - 1).alias("idx"))
-    idf = TF.fit_idf(docs, vocabulary=vocab)
-    weights = TF.tfidf(docs, idf)
+    """Fit the text-factor model on documents: (idf, right singular vectors, k).
+
+    Term counts are computed once and kept (memory, spilling to disk) for
+    the vocabulary, IDF and weight passes.
+    """
+    docs = docs.dropDuplicates(["task_key"])
+    counts = TF.term_counts(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = TF.top_terms_from_counts(counts).select("term", (F.col("rank") - 1).alias("idx")).cache()
+    idf = spark_local(TF.idf_from_counts(counts, docs.agg(F.count(F.lit(1)).alias("_n")), vocab))
+    weights = TF.tfidf_from_counts(counts, idf)
     vectors, kk = TF.right_singular_vectors(weights, vocab, k)
+    counts.unpersist()
+    vocab.unpersist()
     return idf, vectors, kk
 
 
+def spark_local(df: DataFrame) -> DataFrame:
+    """A small, already computed table as a literal DataFrame (bounded by the vocabulary)."""
+    rows = df.collect()
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def text_factors(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Task texts projected onto the leading singular directions of the training texts."""
     docs = _training_docs(spark, data_dir, as_of)
