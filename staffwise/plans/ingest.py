@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,8 @@ class IngestResult:
     run_dir: str
 
 
-def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore, run_dir: str) -> IngestResult:
+def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore, run_dir: str,
+                 then: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
     """Ingest landed pages into new snapshots of the stored tables.
 
     Writes, under ``run_dir``: ``page_log`` (one classified row per landed
@@ -120,7 +122,9 @@ def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore,
     page rows only repeat identical records, which the per-key ``max_by``
     and the distinct dimensions absorb, so they are not removed from the
     bodies.  Inputs are the store's current snapshots, which are never
-    overwritten, so a rerun after a stop gives the same tables.
+    overwritten, so a rerun after a stop gives the same tables.  ``then``,
+    when given, transforms the merged tasks before they are written, so a
+    follow-up step (re-estimation) lands in the same snapshot.
     """
     stamp = F.lit(spark.range(1).select(run_stamp()).first()[0]).cast("timestamp_ntz")
 
@@ -148,6 +152,8 @@ def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore,
     dims = pages.batch_dimensions(records)
     stored_tasks, stored_emps, stored_projs = store.read("tasks"), store.read("employees"), store.read("projects")
     tasks = merge.upsert_tasks(stored_tasks, pages.latest_issue_state(records), stamp)
+    if then is not None:
+        tasks = then(tasks)
     employees = merge.upsert_employees(stored_emps, dims, stamp)
     projects = merge.upsert_projects(stored_projs, dims, stamp)
     tasks_path = store.write("tasks", tasks)
@@ -202,7 +208,5 @@ def merge_project_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_estimates_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pages, then re-estimate effort on the merged tasks and write that snapshot."""
     store, run_dir = _fresh_store(spark, data_dir)
-    result = ingest_stage(spark, _pages(spark, data_dir), store, run_dir)
-    estimated = effort.estimate_effort(result.tasks)
-    path = store.write("tasks", estimated)
-    return spark.read.parquet(path).select("task_key", "task_id", "spent_hours", "estimated_hours", "on_estimate")
+    result = ingest_stage(spark, _pages(spark, data_dir), store, run_dir, then=effort.estimate_effort)
+    return result.tasks.select("task_key", "task_id", "spent_hours", "estimated_hours", "on_estimate")
