@@ -76,14 +76,19 @@ def parse_changed_at(raw: str | Column) -> Column:
     )
 
 
+def strip_space(value: str | Column) -> Column:
+    """Remove leading and trailing Unicode white space (as Python's ``str.strip``)."""
+    return F.regexp_replace(col_or(value), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
 def normalise_name(name: str | Column) -> Column:
     """``Last, First[, more]`` becomes ``First Last`` (parts trimmed, the rest lost).
 
     Names without a comma are kept as they are.
     """
     name = col_or(name)
-    first = F.trim(F.split_part(name, F.lit(","), F.lit(2)))
-    last = F.trim(F.split_part(name, F.lit(","), F.lit(1)))
+    first = strip_space(F.split_part(name, F.lit(","), F.lit(2)))
+    last = strip_space(F.split_part(name, F.lit(","), F.lit(1)))
     return F.when(name.contains(","), F.concat(first, F.lit(" "), last)).otherwise(name)
 
 
