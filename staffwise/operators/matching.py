@@ -383,16 +383,24 @@ def allocate_capacity(candidates: DataFrame, cap_hours: int = MONTHLY_CAP_HOURS)
     """Greedy per (employee, month): accept while accepted loads plus this load stay within the cap.
 
     ``candidates`` has task_key, employee_code, rank, score, load_micro
-    (integer micro-hours), month and the ordering columns changed_at.  Every
+    (integer micro-hours), month and the ordering column changed_at.  Every
     candidate comes back with ``accepted``.  Rows of one group are processed
     in (changed_at, task_key, rank) order; a rejected one adds nothing.
+
+    A zero load always fits (the accepted total never exceeds the cap) and
+    never changes the total, so those rows are accepted directly and only
+    positive loads go through the ordered scan; a hot employee whose
+    candidates are perfect matches never forms one long sequential group.
     """
-    ordered = candidates.repartition("employee_code", "month").sortWithinPartitions(
-        "employee_code", "month", "changed_at", "task_key", "rank"
+    cols = ["task_key", "employee_code", "rank", "score", "load_micro", "month"]
+    free = candidates.where(F.col("load_micro") <= 0).select(*cols).withColumn("accepted", F.lit(True))
+    ordered = (
+        candidates.where(F.col("load_micro") > 0)
+        .repartition("employee_code", "month")
+        .sortWithinPartitions("employee_code", "month", "changed_at", "task_key", "rank")
     )
-    return ordered.select(
-        "task_key", "employee_code", "rank", "score", "load_micro", "month"
-    ).mapInPandas(_greedy_cap(cap_hours * MICRO), _ALLOC_SCHEMA)
+    scanned = ordered.select(*cols).mapInPandas(_greedy_cap(cap_hours * MICRO), _ALLOC_SCHEMA)
+    return free.unionByName(scanned)
 
 
 def scored_loads(ranked: DataFrame, plan: DataFrame, max_hours: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.columns import midnight, run_stamp
-from staffwise.operators import effort, labels as L, matching, profiles, scoring, tagging
+from staffwise.operators import effort, labels as L, matching, merge, profiles, scoring, tagging
 from staffwise.operators import textfeatures as TF
 from staffwise.plans import ingest as ingest_jobs
 from staffwise.plans import reporting
@@ -93,10 +93,7 @@ def tag_stage(spark: SparkSession, store: TableStore, run_at: dt.datetime | None
             )).alias("skills"),
         )
     )
-    updated = tasks.join(tags.withColumnRenamed("skills", "_new"), "task_key", "left").withColumn(
-        "skills", F.coalesce("_new", "skills")
-    ).drop("_new")
-    path = store.write("tasks", updated)
+    path = store.write("tasks", merge.update_columns(tasks, tags, "task_key"))
     train.unpersist()
     written = spark.read.parquet(path)
     return written.join(tags.select("task_key"), "task_key", "left_semi").select("task_key", "skills")
@@ -141,7 +138,7 @@ def match_scores(spark: SparkSession, tasks: DataFrame, employees: DataFrame, as
     """
     tenure = profiles.employee_tenure(profiles.employee_activity_span(tasks), as_of)
     pairs = matching.training_pairs(tasks, employees, tenure)
-    stats = matching.standardisation_stats(pair_features_for_stats(pairs))
+    stats = matching.standardisation_stats(matching.match_features(pairs))
     docs = pairs.select("task_key", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["task_key"])
     idf, vectors, k = text_jobs.text_factor_model(docs)
     plan = matching.planning_filter(tasks).select(
@@ -164,10 +161,6 @@ def match_scores(spark: SparkSession, tasks: DataFrame, employees: DataFrame, as
     return scored, pairs, model, train
 
 
-def pair_features_for_stats(pairs: DataFrame) -> DataFrame:
-    return matching.match_features(pairs)
-
-
 def score_task_employee_pairs(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Learned match score for every planning task against every active employee."""
     store, out = fresh_store(spark, data_dir)
@@ -195,14 +188,7 @@ def recommend_stage(spark: SparkSession, store: TableStore, as_of: dt.date = DEF
     loads = matching.scored_loads(gated, matching.planning_tasks(tasks), max_hours)
     accepted = matching.accepted_candidates(matching.allocate_capacity(loads))
     collected = matching.collect_candidates(accepted, tasks, as_of)
-    updated = tasks.join(
-        collected.select("task_key", F.col("candidates").alias("_c"), F.col("assignee_in_candidates").alias("_f")),
-        "task_key", "left",
-    ).withColumns({
-        "candidates": F.coalesce("_c", "candidates"),
-        "assignee_in_candidates": F.coalesce("_f", "assignee_in_candidates"),
-    }).drop("_c", "_f")
-    path = store.write("tasks", updated)
+    path = store.write("tasks", merge.update_columns(tasks, collected, "task_key"))
     written = spark.read.parquet(path)
     return written.join(collected.select("task_key"), "task_key", "left_semi").select(
         "task_key", "candidates", "assignee_in_candidates"

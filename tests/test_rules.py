@@ -137,3 +137,12 @@ def test_description_walk():
     assert description_text_of_issue(issue) == "Fix  query @ana"
     assert description_text_of_issue('{"fields": {"description": "plain"}}') == ""
     assert description_text_of_issue('{"fields": {}}') == ""
+
+
+def test_update_columns_uses_a_match_marker(spark):
+    from staffwise.operators.merge import update_columns
+
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, n int, s string")
+    changes = spark.createDataFrame([("a", None), ("c", "z")], "k string, s string")
+    got = sorted(map(tuple, update_columns(target, changes, "k").collect()))
+    assert got == [("a", 1, None), ("b", 2, "y")]
