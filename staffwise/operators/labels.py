@@ -20,7 +20,10 @@ DEFAULT_SEED = 42
 DEFAULT_FOLDS = 5
 DEFAULT_VARIANTS = 5
 REPLACE_PERCENT = 30
+# Bumped whenever augmentation output changes, so saved sets of older code are not reused.
+AUGMENT_REVISION = 2
 _FOLD_BUCKETS = 64
+_CONTEXT_BUCKETS = 16
 
 
 def split_labels(raw: str | F.Column) -> F.Column:
@@ -120,12 +123,26 @@ def augment(labelled: DataFrame, variants: int = DEFAULT_VARIANTS, seed: int = D
         "_rid", "pos", "word", F.lag("word").over(w).alias("l"), F.lead("word").over(w).alias("r")
     ).where(F.col("l").isNotNull() & F.col("r").isNotNull() & (F.col("word") != ""))
 
-    triples = ctx.select("l", "word", "r").distinct()
-    by_context = Window.partitionBy("l", "r")
-    ranked = triples.select(
-        "l", "word", "r",
-        (F.row_number().over(by_context.orderBy("word")) - 1).alias("_idx"),
-        F.count(F.lit(1)).over(by_context).alias("_n"),
+    # Number the distinct words of each (left, right) context 0..n-1.  Words
+    # are spread over hash buckets numbered separately, plus the sizes of
+    # earlier buckets, so a very common context is numbered by many tasks.
+    triples = ctx.select("l", "word", "r").distinct().withColumn(
+        "_b", F.pmod(F.xxhash64("word"), F.lit(_CONTEXT_BUCKETS))
+    )
+    triples = triples.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("l", "r", "_b").orderBy("word"))
+    )
+    sizes = triples.groupBy("l", "r", "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    sizes = sizes.select(
+        "l", "r", "_b",
+        F.coalesce(
+            F.sum("_bn").over(Window.partitionBy("l", "r").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+        F.sum("_bn").over(Window.partitionBy("l", "r")).alias("_n"),
+    )
+    ranked = triples.join(sizes, ["l", "r", "_b"], "inner").select(
+        "l", "word", "r", (F.col("_off") + F.col("_rn") - 1).alias("_idx"), "_n"
     )
 
     variants_df = labelled.sparkSession.range(variants).select(F.col("id").cast("int").alias("j"))

@@ -114,7 +114,7 @@ def _fingerprint(labelled: DataFrame, seed: int, variants: int) -> str:
     digest = labelled.select(
         F.xxhash64("task_key", "text", L.join_labels("labels")).alias("h")
     ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
-    return f"n{digest['n']}-s{digest['s']}-seed{seed}-v{variants}".replace("-", "_")
+    return f"n{digest['n']}-s{digest['s']}-seed{seed}-v{variants}-r{L.AUGMENT_REVISION}".replace("-", "_")
 
 
 def augmented_set(spark: SparkSession, labelled: DataFrame, cache_dir: str, seed: int = L.DEFAULT_SEED,
