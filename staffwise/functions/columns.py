@@ -71,8 +71,8 @@ def parse_changed_at(raw: str | Column) -> Column:
     shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
     parsed = F.when(shaped, head.try_cast("timestamp_ntz"))
     return (
-        F.when(raw.isNull() | (raw == ""), F.lit(MISSING_DATE).cast("timestamp_ntz"))
-        .otherwise(F.coalesce(parsed, F.lit(BAD_DATE).cast("timestamp_ntz")))
+        F.when(raw.isNull() | (raw == ""), ntz(MISSING_DATE))
+        .otherwise(F.coalesce(parsed, ntz(BAD_DATE)))
     )
 
 
@@ -119,10 +119,15 @@ def month_key(ts: str | Column) -> Column:
     return F.date_format(col_or(ts), "yyyy-MM")
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with this wall clock, whatever the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def midnight(as_of: dt.date | str) -> Column:
     """Midnight of a date as a ``timestamp_ntz`` literal."""
     day = as_date(as_of)
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return ntz(dt.datetime(day.year, day.month, day.day))
 
 
 def as_date(as_of: dt.date | str) -> dt.date:

@@ -39,6 +39,7 @@ from staffwise.functions.columns import (
     flag,
     midnight,
     month_key,
+    ntz,
     skill_match,
     skill_names,
 )
@@ -451,7 +452,7 @@ def collect_candidates(accepted: DataFrame, tasks: DataFrame, run_at: dt.datetim
 
     A task has at most ``k`` accepted candidates, so the group is bounded.
     """
-    stamp = midnight(run_at) if not isinstance(run_at, dt.datetime) else F.lit(run_at).cast("timestamp_ntz")
+    stamp = midnight(run_at) if not isinstance(run_at, dt.datetime) else ntz(run_at)
     nested = accepted.groupBy("task_key").agg(
         F.array_sort(F.collect_list(F.struct("rank", "employee_code", "score"))).alias("_c")
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwise.functions.columns import as_date, dated, midnight, whole_days_between
+from staffwise.functions.columns import as_date, dated, midnight, ntz, whole_days_between
 
 ACTIVE_DAYS = 60
 
@@ -97,7 +97,7 @@ def active_cutoff(as_of: dt.date | str, days: int = ACTIVE_DAYS) -> dt.datetime:
 
 def employee_active_flags(employees: DataFrame, span: DataFrame, as_of: dt.date | str, days: int = ACTIVE_DAYS) -> DataFrame:
     """Active when the last dated task is strictly after midnight of ``as_of`` minus ``days``."""
-    cutoff = F.lit(active_cutoff(as_of, days)).cast("timestamp_ntz")
+    cutoff = ntz(active_cutoff(as_of, days))
     return (
         employees.select("employee_id", "employee_code")
         .join(span.select("employee_code", "last_at"), "employee_code", "left")
@@ -116,7 +116,7 @@ def employee_profiles(employees: DataFrame, levels: DataFrame, flags: DataFrame,
     Skills are nested per employee sorted by name; the group is bounded by
     the number of skills an employee holds.
     """
-    stamp = F.lit(run_at).cast("timestamp_ntz")
+    stamp = ntz(run_at)
     nested = levels.groupBy("employee_code").agg(
         F.array_sort(F.collect_list(F.struct("skill", "level"))).alias("_levels")
     )

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.functions.columns import run_stamp
+from staffwise.functions.columns import ntz, run_stamp
 from staffwise.operators import effort, merge, pages
 from staffwise.session import warehouse_dir
 from staffwise.sources.tables import TableStore, read_table
@@ -126,7 +126,7 @@ def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore,
     when given, transforms the merged tasks before they are written, so a
     follow-up step (re-estimation) lands in the same snapshot.
     """
-    stamp = F.lit(spark.range(1).select(run_stamp()).first()[0]).cast("timestamp_ntz")
+    stamp = ntz(spark.range(1).select(run_stamp()).first()[0])
 
     log_path = os.path.join(run_dir, "page_log")
     pages.classify_rows(issue_pages).withColumn(

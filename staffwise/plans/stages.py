@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.functions.columns import midnight, run_stamp
+from staffwise.functions.columns import midnight, ntz, run_stamp
 from staffwise.operators import effort, labels as L, matching, merge, profiles, scoring, tagging
 from staffwise.operators import textfeatures as TF
 from staffwise.plans import ingest as ingest_jobs
@@ -80,7 +80,7 @@ def tag_stage(spark: SparkSession, store: TableStore, run_at: dt.datetime | None
     models = tagging.fit_label_models(train, vocabulary, learner, seed)
     scored = tagging.featurise(features, tasks.where(F.col("text").isNotNull()).select("task_key", "text"))
     predicted = tagging.predict_labels(models, scored)
-    stamp = F.lit(run_at).cast("timestamp_ntz") if run_at else run_stamp()
+    stamp = ntz(run_at) if run_at else run_stamp()
     hours = effort.estimate_effort(tasks).select("task_key", "spent_hours")
     tags = (
         predicted.join(hours, "task_key", "left")

@@ -29,7 +29,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.functions.columns import run_stamp
+from staffwise.functions.columns import ntz, run_stamp
 from staffwise.operators import merge, pages
 from staffwise.session import warehouse_dir
 from staffwise.sources import fs
@@ -120,7 +120,7 @@ def landed_views(spark: SparkSession, landed_path: str) -> tuple[DataFrame, Data
 def merge_landed(spark: SparkSession, landed_path: str, store: TableStore) -> DataFrame:
     """Merge the latest landed record per key into new task, employee and project snapshots."""
     _, _, records = landed_views(spark, landed_path)
-    stamp = F.lit(spark.range(1).select(run_stamp()).first()[0]).cast("timestamp_ntz")
+    stamp = ntz(spark.range(1).select(run_stamp()).first()[0])
     dims = pages.batch_dimensions(records)
     tasks = merge.upsert_tasks(store.read("tasks"), pages.latest_issue_state(records), stamp)
     employees = merge.upsert_employees(store.read("employees"), dims, stamp)
