@@ -142,3 +142,16 @@ def collect_candidates_by_match(spark: SparkSession, data_dir: str, as_of: dt.da
     """Accepted candidates nested best first per task, with the assignee hit flag."""
     accepted = matching.accepted_candidates(_skill_match_allocation(spark, data_dir, as_of))
     return matching.collect_candidates(accepted, _tasks(spark, data_dir), as_of)
+
+
+def employee_profiles(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Which skills each employee has, at what level, and whether they are active (nothing written)."""
+    tasks, employees = _tasks(spark, data_dir), _employees(spark, data_dir)
+    span = profiles.employee_activity_span(tasks)
+    levels = profiles.employee_skill_levels(profiles.employee_skill_hours(tasks), profiles.employee_tenure(span, as_of))
+    flags = profiles.employee_active_flags(employees, span, as_of)
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    run_at = dt.datetime(day.year, day.month, day.day)
+    return profiles.employee_profiles(employees, levels, flags, run_at).select(
+        "employee_id", "employee_code", "skills", "is_active"
+    )

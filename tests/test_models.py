@@ -119,3 +119,17 @@ def test_recommendation_laws(spark, sf_dir):
         assert 1 <= len(codes) <= 3 and len(set(codes)) == len(codes)
         assert all(c in active and (r.task_key, c) in eligible for c in codes)
         assert r.assignee_in_candidates == (tasks[r.task_key].assignee_code in codes)
+
+
+def test_employee_profiles_job_matches_the_profile_stage(spark, sf_dir):
+    pure = sorted(map(tuple, W.employee_profiles(spark, sf_dir).collect()))
+    staged = sorted(map(tuple, S.profile_employee_skills(spark, sf_dir).collect()))
+    assert pure == staged
+
+
+def test_run_all_stages_chains_snapshots(spark, small_dir):
+    rows = S.run_all_stages(spark, small_dir).collect()
+    assert [r.stage for r in rows] == ["ingest", "estimate", "tag", "profile", "recommend", "report"]
+    task_snapshots = [r.output for r in rows if r.stage in ("ingest", "estimate", "tag", "recommend")]
+    assert [int(p.rsplit("=", 1)[1]) for p in task_snapshots] == [1, 2, 3, 4]
+    assert [r.rows for r in rows if r.stage == "report"] == [4]
