@@ -56,6 +56,15 @@ def classify_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_index(pages: DataFrame) -> DataFrame:
+    """One classified row per ``page_id`` without the body.
+
+    Rows are classified where they are (a narrow step) and only the small
+    page metadata is shuffled to remove repeats.
+    """
+    return classify_rows(pages).drop("body", "error").dropDuplicates(["page_id"])
+
+
 def quarantined_pages(classified: DataFrame) -> DataFrame:
     """Unusable page rows with their reason, body included."""
     return classified.where(F.col("reason").isNotNull()).drop("issue_count")
@@ -91,7 +100,11 @@ def run_health(fetches: DataFrame) -> DataFrame:
 
 
 def usable_pages(classified: DataFrame, runs: DataFrame) -> DataFrame:
-    """Usable pages of runs that are not skipped (a run with some failed fetches keeps its pages)."""
+    """Usable pages of runs that are not skipped (a run with some failed fetches keeps its pages).
+
+    ``classified`` may be per landed row: usability is a property of the row
+    itself, so bodies are filtered where they lie instead of being joined.
+    """
     kept_runs = runs.where(~F.col("skipped")).select("run_id")
     return classified.where(F.col("reason").isNull()).join(F.broadcast(kept_runs), "run_id", "left_semi")
 

@@ -27,60 +27,68 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "issue_pages")
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.classify_pages(_pages(spark, data_dir))
+def _index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_index(_pages(spark, data_dir))
 
 
-def _records(classified: DataFrame) -> DataFrame:
-    runs = pages.run_health(pages.fetch_health(classified))
-    rows = pages.issue_rows(pages.usable_pages(classified, runs))
-    return pages.pseudonymise(pages.flatten_issues(rows))
+def _records(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
+    """Flattened, pseudonymised issues of usable pages of runs not skipped.
+
+    With ``once``, repeated page rows give their records once (the flattened
+    records are deduplicated, never the raw bodies); without it, repeats are
+    left for an aggregation that absorbs them.
+    """
+    raw = _pages(spark, data_dir)
+    runs = pages.run_health(pages.fetch_health(pages.page_index(raw)))
+    rows = pages.issue_rows(pages.usable_pages(pages.classify_rows(raw), runs))
+    records = pages.pseudonymise(pages.flatten_issues(rows))
+    return records.dropDuplicates(["page_id", "position"]) if once else records
 
 
 def validate_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable page rows, one per page id, with the reason."""
-    return pages.validate_issue_pages(_classified(spark, data_dir))
+    return pages.validate_issue_pages(_index(spark, data_dir))
 
 
 def ingest_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch: pages, issue records received and whether it failed."""
-    return pages.fetch_health(_classified(spark, data_dir))
+    return pages.fetch_health(_index(spark, data_dir))
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: fetches, failed fetches, issue records and whether the run is skipped."""
-    return pages.run_health(pages.fetch_health(_classified(spark, data_dir)))
+    return pages.run_health(pages.fetch_health(_index(spark, data_dir)))
 
 
 def flatten_issue_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of every issue on usable pages of runs that are not skipped."""
-    classified = _classified(spark, data_dir)
-    runs = pages.run_health(pages.fetch_health(classified))
-    rows = pages.issue_rows(pages.usable_pages(classified, runs))
-    return pages.flatten_issues(rows).drop("start_at")
+    return _records(spark, data_dir, once=True).select(
+        "run_id", "page_id", "position", "issue_key", "changed_at", "spent_seconds", "project_key",
+        "assignee_name", "status", "issue_type", "text",
+    )
 
 
 def extract_description_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain text of each issue's rich-text description on usable pages."""
-    usable = _classified(spark, data_dir).where(F.col("reason").isNull())
-    return pages.description_texts(pages.issue_rows(usable))
+    usable = pages.classify_rows(_pages(spark, data_dir)).where(F.col("reason").isNull())
+    return pages.description_texts(pages.issue_rows(usable)).dropDuplicates(["page_id", "position"])
 
 
 def pseudonymise_issue_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened records with clear names replaced by codes and keys rewritten."""
-    return _records(_classified(spark, data_dir)).select(
+    return _records(spark, data_dir, once=True).select(
         "page_id", "position", "run_id", "task_key", "project_code", "employee_name", "assignee_code"
     )
 
 
 def latest_issue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch an ingest merges: one current record per task key."""
-    return pages.latest_issue_state(_records(_classified(spark, data_dir)))
+    return pages.latest_issue_state(_records(spark, data_dir, once=False))
 
 
 def batch_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employee and project (code, clear name) pairs named in the records."""
-    return pages.batch_dimensions(_records(_classified(spark, data_dir)))
+    return pages.batch_dimensions(_records(spark, data_dir, once=False))
 
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +125,9 @@ def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore,
     ``violations`` (constraint report); and new tasks, employees and
     projects snapshots in ``store``.
 
-    Page bodies are parsed once to classify them and once more, for usable
-    pages only, to flatten their issues; they are never shuffled.  Repeated
+    Page bodies are never shuffled: each landed row is classified where it
+    lies (once for the page log, again when its issues are flattened), and
+    only page metadata is deduplicated.  Repeated
     page rows only repeat identical records, which the per-key ``max_by``
     and the distinct dimensions absorb, so they are not removed from the
     bodies.  Inputs are the store's current snapshots, which are never
@@ -143,8 +152,7 @@ def ingest_stage(spark: SparkSession, issue_pages: DataFrame, store: TableStore,
     pages.run_health(pages.fetch_health(index)).write.mode("errorifexists").parquet(runs_path)
     runs = spark.read.parquet(runs_path)
 
-    usable_ids = pages.usable_pages(index, runs).select("page_id")
-    usable = issue_pages.join(usable_ids, "page_id", "left_semi")
+    usable = pages.usable_pages(pages.classify_rows(issue_pages), runs)
     records_path = os.path.join(run_dir, "records")
     pages.pseudonymise(pages.flatten_issues(pages.issue_rows(usable))).write.mode("errorifexists").parquet(records_path)
     records = spark.read.parquet(records_path)
@@ -192,7 +200,7 @@ def ingest_tracker_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored employees upserted with the ingested ones; writes a new employees snapshot."""
     store, _ = _fresh_store(spark, data_dir)
-    dims = pages.batch_dimensions(_records(_classified(spark, data_dir)))
+    dims = pages.batch_dimensions(_records(spark, data_dir, once=False))
     path = store.write("employees", merge.upsert_employees(store.read("employees"), dims))
     return spark.read.parquet(path).select(*merge.EMPLOYEE_COLUMNS)
 
@@ -200,7 +208,7 @@ def merge_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_project_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored projects upserted with the ingested ones; writes a new projects snapshot."""
     store, _ = _fresh_store(spark, data_dir)
-    dims = pages.batch_dimensions(_records(_classified(spark, data_dir)))
+    dims = pages.batch_dimensions(_records(spark, data_dir, once=False))
     path = store.write("projects", merge.upsert_projects(store.read("projects"), dims))
     return spark.read.parquet(path).select(*merge.PROJECT_COLUMNS)
 
