@@ -24,6 +24,18 @@ _ISSUE_SCHEMA = (
 )
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page rows over the cluster's cores when the scan has fewer splits than cores.
+
+    Parsing bodies is CPU-bound and a small page table can be a single
+    Parquet split; a large one already has many splits and is left as it is.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per ``page_id`` (repeats are exact copies)."""
     return pages.dropDuplicates(["page_id"])
@@ -99,6 +111,18 @@ def run_health(fetches: DataFrame) -> DataFrame:
     )
 
 
+def skipped_runs(pages: DataFrame) -> DataFrame:
+    """(run_id, skipped) from status codes alone; bodies are not read.
+
+    A fetch failed when any of its requests did; a run is skipped when all of
+    its fetches failed.  Both are any/all tests, so repeated rows change
+    nothing and need not be removed first.
+    """
+    failed_row = F.col("status_code").isNull() | (F.col("status_code") != 200)
+    fetches = pages.groupBy(*FETCH_KEY).agg(F.max(failed_row).alias("failed"))
+    return fetches.groupBy("run_id").agg(F.min("failed").alias("skipped"))
+
+
 def usable_pages(classified: DataFrame, runs: DataFrame) -> DataFrame:
     """Usable pages of runs that are not skipped (a run with some failed fetches keeps its pages).
 

@@ -24,7 +24,7 @@ from staffwise.sources.tables import TableStore, read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "issue_pages")
+    return pages.spread(read_table(spark, data_dir, "issue_pages"))
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ def _records(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
     left for an aggregation that absorbs them.
     """
     raw = _pages(spark, data_dir)
-    runs = pages.run_health(pages.fetch_health(pages.page_index(raw)))
-    rows = pages.issue_rows(pages.usable_pages(pages.classify_rows(raw), runs))
+    rows = pages.issue_rows(pages.usable_pages(pages.classify_rows(raw), pages.skipped_runs(raw)))
     records = pages.pseudonymise(pages.flatten_issues(rows))
     return records.dropDuplicates(["page_id", "position"]) if once else records
 
