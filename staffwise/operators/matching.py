@@ -113,6 +113,21 @@ def training_pairs(tasks: DataFrame, employees: DataFrame, tenure: DataFrame) ->
     return pairs.join(F.broadcast(top), how="inner").withColumn("speed_target", target)
 
 
+def training_texts(tasks: DataFrame, employees: DataFrame) -> DataFrame:
+    """(task_key, text) of the training pairs' tasks, once per task, null text as ''.
+
+    The same task set as ``training_pairs`` as a semi-join: nothing about the
+    employee is needed beyond its existence with skills.
+    """
+    holders = employees.where(F.col("skills").isNotNull()).select(F.col("employee_code").alias("assignee_code"))
+    return (
+        tasks.where(F.col("skills").isNotNull() & F.col("assignee_code").isNotNull())
+        .join(holders, "assignee_code", "left_semi")
+        .select("task_key", F.coalesce("text", F.lit("")).alias("text"))
+        .dropDuplicates(["task_key"])
+    )
+
+
 def assignee_training_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select("task_key", "employee_code", "hours", "tenure", "speed_target")
 

@@ -63,10 +63,7 @@ def task_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_docs(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    tasks = _tasks(spark, data_dir)
-    tenure = profiles.employee_tenure(profiles.employee_activity_span(tasks), as_of)
-    pairs = matching.training_pairs(tasks, read_table(spark, data_dir, "employees"), tenure)
-    return pairs.select("task_key", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["task_key"])
+    return matching.training_texts(_tasks(spark, data_dir), read_table(spark, data_dir, "employees"))
 
 
 def top_corpus_terms(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
