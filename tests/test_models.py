@@ -133,3 +133,22 @@ def test_run_all_stages_chains_snapshots(spark, small_dir):
     task_snapshots = [r.output for r in rows if r.stage in ("ingest", "estimate", "tag", "recommend")]
     assert [int(p.rsplit("=", 1)[1]) for p in task_snapshots] == [1, 2, 3, 4]
     assert [r.rows for r in rows if r.stage == "report"] == [4]
+
+
+def test_model_comparison_laws_and_summary(spark, small_dir):
+    import numpy as np
+
+    from staffwise.plans import evaluation as EV
+
+    rows = EV.compare_tagging_models(spark, small_dir).collect()
+    assert len(rows) == 80
+    assert len({(r.model, r.fold, r.metric) for r in rows}) == 80
+    assert {r.model for r in rows} == set(tagging.LEARNERS) and {r.fold for r in rows} == set(range(5))
+    assert all(0.0 <= r.value <= 1.0 for r in rows)
+    summary = EV.model_score_summary(spark, small_dir).collect()
+    assert len(summary) == 16
+    for s in summary:
+        values = np.array([r.value for r in rows if r.model == s.model and r.metric == s.metric])
+        want = np.quantile(values, [0.0, 0.25, 0.5, 0.75, 1.0])
+        assert [s.min, s.q1, s.median, s.q3, s.max] == pytest.approx(list(want))
+        assert s.min <= s.q1 <= s.median <= s.q3 <= s.max
