@@ -89,11 +89,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Scanner:
-    """Finds and hashes words; keeps its tables of powers between calls."""
+    """Finds and hashes words; keeps its tables of powers between calls.
 
-    def __init__(self, separators: np.ndarray, lower: bool = False):
+    ``kinds`` marks bytes as 1 or 2; a word also ends between a 1 and a 2.
+    """
+
+    def __init__(self, separators: np.ndarray, lower: bool = False, kinds: np.ndarray | None = None):
         self.separators = separators
         self.lower = lower
+        self.kinds = kinds
         self.up = self.down = np.zeros(0, np.uint64)
 
     def __call__(self, texts: pa.Array) -> Words:
@@ -118,6 +122,11 @@ class Scanner:
         ends[:-1] &= ~inside[1:]
         last = edge[1:][edge[1:] > 0] - 1
         ends[last] |= inside[last]
+        if self.kinds is not None:
+            kind = self.kinds[data]
+            turn = kind[1:] * kind[:-1] == 2
+            begins[1:] |= turn
+            ends[:-1] |= turn
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         if len(self.up) <= size:
             self.up = _powers(_BASE, size + 1)
