@@ -7,7 +7,7 @@ are chosen, the same for all texts there, and texts that share the value of a
 chosen coordinate go on together.  With 1/0.8 coordinates per node on average, a
 similar pair is expected to stay together at any depth while others part ways.
 Small buckets are compared pair by pair.  In a large bucket all texts are
-compared with one of them; those like it are linked to it and stay only as
+compared with a few of them; those like one are linked to it and stay only as
 partners for the others.  Independent runs repeat this until the target recall.
 
 What the runs link is then checked on the full shingle sets, within each group
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.llm.components import components
@@ -40,7 +40,8 @@ DEPTH = 3  # levels of splitting that the number of runs allows for
 
 COORDINATES = 128
 CANDIDATE = SIMILARITY - 0.12  # of equal coordinates; over three standard deviations below
-SMALL_BUCKET = 256
+SMALL_BUCKET = 4096
+PIVOTS = 16  # texts of a large bucket that all others there are compared with
 BLOCK = 256
 
 
@@ -124,14 +125,27 @@ def _forest(alike: np.ndarray) -> np.ndarray:
     """For a symmetric relation, the first member of each one's component."""
     label = np.arange(len(alike))
     while True:
-        least = np.where(alike, label, len(alike)).min(1)
-        least = np.minimum(least, label)
+        least = label.copy()
+        for i in np.flatnonzero(alike.any(1)):
+            least[i] = min(label[i], label[alike[i]].min())
         least = least[least]
         if (least == label).all():
             return label
         label = least
 
 
+def _alike(sketch: np.ndarray) -> np.ndarray:
+    """Which pairs of sketches agree in enough coordinates, as a matrix."""
+    out = np.empty((len(sketch), len(sketch)), bool)
+    columns = np.ascontiguousarray(sketch.T)
+    for begin in range(0, len(sketch), 64):
+        equal = np.zeros((min(64, len(sketch) - begin), len(sketch)), np.uint8)
+        for column in columns:
+            equal += column[begin : begin + 64, None] == column[None]
+        out[begin : begin + 64] = equal >= CANDIDATE * COORDINATES
+    return out
+
+
 def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links inside small buckets, as a forest."""
     for batch in batches:
@@ -139,12 +153,7 @@ def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for members in batch.column(0):
             rows = sorted(members.as_py(), key=lambda m: m["doc_id"])
             ids, sketch = np.array([m["doc_id"] for m in rows]), _matrix([m["sketch"] for m in rows])
-            equal = np.zeros((len(ids), len(ids)), np.int32)
-            for i in range(COORDINATES) if len(ids) > 8 else ():
-                equal += sketch[:, i, None] == sketch[None, :, i]
-            if len(ids) <= 8:
-                equal = (sketch[:, None] == sketch[None]).sum(2)
-            label = _forest(equal >= CANDIDATE * COORDINATES)
+            label = _forest(_alike(sketch) if len(ids) > 8 else (sketch[:, None] == sketch[None]).sum(2) >= CANDIDATE * COORDINATES)
             linked = label != np.arange(len(ids))
             a += ids[linked].tolist()
             b += ids[label[linked]].tolist()
@@ -152,22 +161,36 @@ def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _split_large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each member of a large bucket to the bucket's pivot if alike, and send all on to the next level."""
+    """Link each member of a large bucket to a pivot like it, and send all on to the next level."""
     for batch in batches:
         if not batch.num_rows:
             continue
         path = np.asarray(batch.column(0)).view(np.uint64)
-        ids, pivot = np.asarray(batch.column(1)), np.asarray(batch.column(4))
-        sketch = _matrix(batch.column(3))
-        alike = (sketch == _matrix(batch.column(5))).sum(1) >= CANDIDATE * COORDINATES
-        still_open = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool) & ~alike
-        rows, nodes = _children(path, sketch)
-        linked = np.flatnonzero(alike & (ids != pivot))
+        ids, sketch = np.asarray(batch.column(1)), _matrix(batch.column(3))
+        listed = batch.column(4)
+        counts, pivots = np.asarray(listed.value_lengths()), listed.flatten()
+        pivot, pivot_sketch = np.asarray(pivots.field("doc_id")), _matrix(pivots.field("sketch"))
+        row = np.repeat(np.arange(len(ids)), counts)
+        linked_to = np.full(len(ids), -1)
+        closed = np.zeros(len(ids), bool)
+        for begin in range(0, len(row), 50_000):
+            part = slice(begin, begin + 50_000)
+            alike = (sketch[row[part]] == pivot_sketch[part]).sum(1) >= CANDIDATE * COORDINATES
+            at = np.flatnonzero(alike) + begin
+            closed[row[at]] = True
+            at = at[pivot[at] != ids[row[at]]]
+            linked_to[row[at]] = at
+        still_open = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool) & ~closed
+        # With fewer pivots than allowed, every open text was one, and the bucket is done.
+        more = np.flatnonzero(counts == PIVOTS)
+        rows, nodes = _children(path[more], sketch[more])
+        rows = more[rows]
+        linked = np.flatnonzero(linked_to >= 0)
         columns = [
             pa.array(np.concatenate([nodes.view(np.int64), np.zeros(len(linked), np.int64)])),
             pa.array(np.concatenate([ids[rows], ids[linked]])),
             pa.array(np.concatenate([still_open[rows], np.zeros(len(linked), bool)])),
-            pa.array(np.concatenate([np.zeros(len(rows), np.int64), pivot[linked]]), mask=np.arange(len(rows) + len(linked)) < len(rows)),
+            pa.array(np.concatenate([np.zeros(len(rows), np.int64), pivot[linked_to[linked]]]), mask=np.arange(len(rows) + len(linked)) < len(rows)),
         ]
         yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "open", "linked_to"])
 
@@ -186,14 +209,20 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
         found.append(saved(buckets.select("members").mapInArrow(_compare_small, "a long, b long").distinct(), "links"))
 
         large = frontier.join(sizes.where(F.col("n") > SMALL_BUCKET).select("path"), "path")
-        pivots = large.where("open").groupBy("path").agg(F.min(F.struct(F.xxhash64("path", "doc_id"), "doc_id"))["doc_id"].alias("pivot"))
-        pivots = pivots.join(sketches.select(F.col("doc_id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-        rows = large.join(sketches, "doc_id").join(pivots, "path").select("path", "doc_id", "open", "sketch", "pivot", "pivot_sketch")
+        order = F.row_number().over(Window.partitionBy("path").orderBy(F.xxhash64("path", "doc_id"), "doc_id"))
+        chosen = large.where("open").withColumn("rank", order).where(F.col("rank") <= PIVOTS).join(sketches, "doc_id")
+        pivots = chosen.groupBy("path").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("pivots"))
+        rows = large.join(sketches, "doc_id").join(pivots, "path").select("path", "doc_id", "open", "sketch", "pivots")
         split = saved(rows.mapInArrow(_split_large, "path long, doc_id long, open boolean, linked_to long"), "paths")
         if split.isEmpty():
             break
+        if len(found) == 1:
+            # From here on only a few texts are left, and so are their sketches.
+            sketches = saved(sketches.join(split.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
         found.append(split.where("linked_to is not null").select(F.col("doc_id").alias("a"), F.col("linked_to").alias("b")))
         frontier = split.where("linked_to is null").drop("linked_to")
+        if frontier.where("open").isEmpty():
+            break
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
