@@ -24,18 +24,6 @@ _ISSUE_SCHEMA = (
 )
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread page rows over the cluster's cores when the scan has fewer splits than cores.
-
-    Parsing bodies is CPU-bound and a small page table can be a single
-    Parquet split; a large one already has many splits and is left as it is.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
-
-
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per ``page_id`` (repeats are exact copies)."""
     return pages.dropDuplicates(["page_id"])
@@ -130,7 +118,7 @@ def usable_pages(classified: DataFrame, runs: DataFrame) -> DataFrame:
     itself, so bodies are filtered where they lie instead of being joined.
     """
     kept_runs = runs.where(~F.col("skipped")).select("run_id")
-    return classified.where(F.col("reason").isNull()).join(F.broadcast(kept_runs), "run_id", "left_semi")
+    return classified.where(F.col("reason").isNull()).join(kept_runs, "run_id", "left_semi")
 
 
 def issue_rows(usable: DataFrame) -> DataFrame:

@@ -118,9 +118,7 @@ def augmented_set(spark: SparkSession, labelled: DataFrame, cache_dir: str, seed
                   variants: int = L.DEFAULT_VARIANTS) -> DataFrame:
     """The augmented set for these labelled rows and seed, built once and then reused."""
     path = os.path.join(cache_dir, _fingerprint(labelled, seed, variants))
-    if not fs.exists(spark, os.path.join(path, "_SUCCESS")):
-        L.augment(labelled, variants, seed).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return fs.built_once(spark, path, lambda: L.augment(labelled, variants, seed))
 
 
 def augment_labelled_texts(spark: SparkSession, data_dir: str, seed: int = L.DEFAULT_SEED) -> DataFrame:

@@ -9,7 +9,6 @@ checkpoint folder (``spark.checkpoint.dir``), never into machine-local space.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -77,10 +76,5 @@ def warehouse_dir(spark: SparkSession) -> str:
     return os.path.join(_strip_scheme(root), "staffwise")
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder in the warehouse for one job's intermediate output."""
-    return os.path.join(warehouse_dir(spark), purpose, uuid.uuid4().hex)
-
-
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

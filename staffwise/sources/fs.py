@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -23,3 +26,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def built_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table saved under ``folder``, built and saved first if no earlier build finished.
+
+    Every build writes to a folder of its own, so one that was stopped blocks
+    no later one.
+    """
+    for name in sorted(list_names(spark, folder)):
+        if exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

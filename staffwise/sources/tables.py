@@ -120,12 +120,12 @@ class TableStore:
         self.base_dir = base_dir
         self.warehouse = warehouse
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, finished: bool = True) -> list[int]:
         folder = os.path.join(self.warehouse, name)
         found = []
         for entry in fs.list_names(self.spark, folder):
             m = _SNAPSHOT.match(entry)
-            if m and fs.exists(self.spark, os.path.join(folder, entry, "_SUCCESS")):
+            if m and (not finished or fs.exists(self.spark, os.path.join(folder, entry, "_SUCCESS"))):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -139,8 +139,11 @@ class TableStore:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.latest_path(name))
 
     def write(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot of ``name`` and return its path."""
-        versions = self._versions(name)
+        """Write ``df`` as the next snapshot of ``name`` and return its path.
+
+        Folders that a stopped write left behind keep their number.
+        """
+        versions = self._versions(name, finished=False)
         nxt = (versions[-1] + 1) if versions else 1
         path = os.path.join(self.warehouse, name, f"snapshot={nxt}")
         df.select([f.name for f in SCHEMAS[name].fields]).write.mode("errorifexists").parquet(path)
