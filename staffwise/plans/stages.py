@@ -23,6 +23,7 @@ from staffwise.plans import reporting
 from staffwise.plans import text as text_jobs
 from staffwise.plans.workforce import DEFAULT_AS_OF
 from staffwise.session import warehouse_dir
+from staffwise.sources import fs
 from staffwise.sources.tables import TableStore
 
 DEFAULT_TAGGER = "logistic_regression"
@@ -73,16 +74,16 @@ def tag_stage(spark: SparkSession, store: TableStore, run_at: dt.datetime | None
     Writes the new skills into a tasks snapshot; tasks with no predicted
     skill keep their stored ones.  Returns (task_key, skills).
     """
-    cache = os.path.join(store.warehouse, "_augmented")
+    cache = os.path.join(warehouse_dir(spark), "augmented")
     tasks, labelled, corpus, vocabulary = _tagger_inputs(spark, store, cache, seed)
     features = tagging.fit_features(labelled)
-    train = tagging.featurise(features, corpus).cache()
+    train = tagging.training_features(features, corpus)
     models = tagging.fit_label_models(train, vocabulary, learner, seed)
     scored = tagging.featurise(features, tasks.where(F.col("text").isNotNull()).select("task_key", "text"))
     predicted = tagging.predict_labels(models, scored)
     stamp = ntz(run_at) if run_at else run_stamp()
     hours = effort.estimate_effort(tasks).select("task_key", "spent_hours")
-    tags = (
+    tags_of_texts = (
         predicted.join(hours, "task_key", "left")
         .groupBy("task_key")
         .agg(F.array_sort(F.collect_list(F.struct("label", "spent_hours"))).alias("_s"))
@@ -93,10 +94,10 @@ def tag_stage(spark: SparkSession, store: TableStore, run_at: dt.datetime | None
             )).alias("skills"),
         )
     )
-    path = store.write("tasks", merge.update_columns(tasks, tags, "task_key"))
+    tags = fs.built_once(spark, os.path.join(store.warehouse, "_tags", uuid.uuid4().hex), lambda: tags_of_texts)
     train.unpersist()
-    written = spark.read.parquet(path)
-    return written.join(tags.select("task_key"), "task_key", "left_semi").select("task_key", "skills")
+    store.write("tasks", merge.update_columns(tasks, tags, "task_key"))
+    return tags
 
 
 def tag_task_skills(spark: SparkSession, data_dir: str) -> DataFrame:
