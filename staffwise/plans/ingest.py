@@ -45,8 +45,16 @@ def _records(spark: SparkSession, data_dir: str, once: bool) -> DataFrame:
 
 
 def validate_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable page rows, one per page id, with the reason."""
-    return pages.validate_issue_pages(_index(spark, data_dir))
+    """Unusable page rows, one per page id, with the reason; the rows are kept, body included, in a folder of their own."""
+    folder = os.path.join(warehouse_dir(spark), "runs", uuid.uuid4().hex, "quarantine")
+    return quarantine_pages(_pages(spark, data_dir), folder)
+
+
+def quarantine_pages(landed: DataFrame, folder: str) -> DataFrame:
+    """Save the unusable rows of ``landed`` in ``folder`` and return one row per page id without the body."""
+    unusable = pages.quarantined_pages(pages.classify_rows(landed))
+    unusable.write.mode("errorifexists").parquet(folder)
+    return pages.validate_issue_pages(landed.sparkSession.read.parquet(folder)).dropDuplicates(["page_id"])
 
 
 def ingest_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from staffwise.operators import textfeatures as TF
 from staffwise.plans import ingest as ingest_jobs
 from staffwise.plans import reporting
 from staffwise.plans import text as text_jobs
-from staffwise.plans.workforce import DEFAULT_AS_OF
+from staffwise.plans.workforce import DEFAULT_AS_OF, save_candidates
 from staffwise.session import warehouse_dir
 from staffwise.sources import fs
 from staffwise.sources.tables import TableStore
@@ -187,13 +187,7 @@ def recommend_stage(spark: SparkSession, store: TableStore, as_of: dt.date = DEF
     gated = matching.gate_requirements(ranked, tasks, employees)
     max_hours = pairs.agg(F.max("hours").alias("max_hours"))
     loads = matching.scored_loads(gated, matching.planning_tasks(tasks), max_hours)
-    accepted = matching.accepted_candidates(matching.allocate_capacity(loads))
-    collected = matching.collect_candidates(accepted, tasks, as_of)
-    path = store.write("tasks", merge.update_columns(tasks, collected, "task_key"))
-    written = spark.read.parquet(path)
-    return written.join(collected.select("task_key"), "task_key", "left_semi").select(
-        "task_key", "candidates", "assignee_in_candidates"
-    )
+    return save_candidates(store, matching.allocate_capacity(loads), as_of)
 
 
 def recommend_task_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

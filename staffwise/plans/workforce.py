@@ -8,12 +8,16 @@ stored tables' last ingest, and every job accepts another one.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.operators import effort, matching, profiles
-from staffwise.sources.tables import read_table
+from staffwise.operators import effort, matching, merge, profiles
+from staffwise.session import warehouse_dir
+from staffwise.sources import fs
+from staffwise.sources.tables import TableStore, read_table
 
 DEFAULT_AS_OF = dt.date(2025, 10, 16)
 
@@ -139,9 +143,20 @@ def monthly_capacity_ledger(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 
 def collect_candidates_by_match(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Accepted candidates nested best first per task, with the assignee hit flag."""
-    accepted = matching.accepted_candidates(_skill_match_allocation(spark, data_dir, as_of))
-    return matching.collect_candidates(accepted, _tasks(spark, data_dir), as_of)
+    """Accepted candidates nested best first per task, with the assignee hit flag; saved into a tasks snapshot."""
+    run = os.path.join(warehouse_dir(spark), "runs", uuid.uuid4().hex)
+    store = TableStore(spark, data_dir, os.path.join(run, "tables"))
+    return save_candidates(store, _skill_match_allocation(spark, data_dir, as_of), as_of)
+
+
+def save_candidates(store: TableStore, allocation: DataFrame, as_of: dt.date) -> DataFrame:
+    """Write each task's accepted candidates into a new tasks snapshot; other tasks keep theirs."""
+    tasks = store.read("tasks")
+    collected = matching.collect_candidates(matching.accepted_candidates(allocation), tasks, as_of)
+    folder = os.path.join(store.warehouse, "_candidates", uuid.uuid4().hex)
+    saved = fs.built_once(store.spark, folder, lambda: collected)
+    store.write("tasks", merge.update_columns(tasks, saved, "task_key"))
+    return saved
 
 
 def employee_profiles(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

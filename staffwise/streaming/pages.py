@@ -23,6 +23,7 @@ same tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -41,12 +42,13 @@ _LANDED_COLUMNS = [
     "employee_name", "assignee_code", "project_key", "project_code", "task_key",
 ]
 
+# A pattern, since a stream takes a plain path only if it is a folder; this matches one file as well.
+_STORED_PAGES = "{}/issue_pages.{{parquet}}"
 
-def read_landing(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+
+def read_landing(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the page files of a landing folder as they appear."""
     reader = spark.readStream.schema(ISSUE_PAGES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)
@@ -111,9 +113,7 @@ def landed_views(spark: SparkSession, landed_path: str) -> tuple[DataFrame, Data
     health = pages.fetch_health(page_level)
     runs = pages.run_health(health)
     kept = runs.where(~F.col("skipped")).select("run_id")
-    records = landed.where(F.col("reason").isNull() & F.col("position").isNotNull()).join(
-        F.broadcast(kept), "run_id", "left_semi"
-    )
+    records = landed.where(F.col("reason").isNull() & F.col("position").isNotNull()).join(kept, "run_id", "left_semi")
     return quarantine, health, records
 
 
@@ -167,11 +167,20 @@ def latest_epoch(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
+def stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where ``job`` keeps its progress and output for one landing folder.
+
+    It is the same for every run, so a run after a stop goes on where the last one ended.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(warehouse_dir(spark), "streams", job, source)
+
+
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fetch health kept by a streaming aggregation over the landed pages."""
-    root = os.path.join(warehouse_dir(spark), "streams", uuid.uuid4().hex)
+    root = stream_folder(spark, "fetch_health", data_dir)
     query = fetch_health_stream(
-        read_landing(spark, data_dir, "issue_pages.parquet"), os.path.join(root, "health"),
+        read_landing(spark, _STORED_PAGES.format(data_dir)), os.path.join(root, "health"),
         os.path.join(root, "checkpoint"),
     )
     query.awaitTermination()
@@ -180,9 +189,9 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_tracker_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages landed by the streaming query, merged into the stored tables in ``data_dir``."""
-    root = os.path.join(warehouse_dir(spark), "streams", uuid.uuid4().hex)
+    root = stream_folder(spark, "ingest", data_dir)
     landed = os.path.join(root, "landed")
-    query = land_pages(read_landing(spark, data_dir, "issue_pages.parquet"), landed, os.path.join(root, "checkpoint"))
+    query = land_pages(read_landing(spark, _STORED_PAGES.format(data_dir)), landed, os.path.join(root, "checkpoint"))
     query.awaitTermination()
     store = TableStore(spark, data_dir, os.path.join(root, "tables"))
     return merge_landed(spark, landed, store).select(

@@ -152,3 +152,29 @@ def test_model_comparison_laws_and_summary(spark, small_dir):
         want = np.quantile(values, [0.0, 0.25, 0.5, 0.75, 1.0])
         assert [s.min, s.q1, s.median, s.q3, s.max] == pytest.approx(list(want))
         assert s.min <= s.q1 <= s.median <= s.q3 <= s.max
+    predictions = EV.tagging_model_predictions(spark, small_dir).collect()
+    assert len({(r.source_key, r.fold) for r in predictions}) == len({r.source_key for r in predictions})
+    for r in rows:
+        if r.metric == "precision":
+            held = [p for p in predictions if (p.model, p.fold) == (r.model, r.fold)]
+            hits = sum(len(set(p.labels) & set(p.predicted)) for p in held)
+            given = sum(len(p.predicted) for p in held)
+            assert r.value == pytest.approx(hits / given if given else 0.0)
+
+
+def test_joint_and_separate_linear_models_agree(spark):
+    """Made-up texts: a word decides each label, and every text has the label 'all'."""
+    words = {"query": "SQL", "server": "Backend", "chart": "Analytics"}
+    rows = [(f"k{i}-{w}", f"{w} note{i % 3}", [words[w], "all"]) for i in range(12) for w in words]
+    docs = spark.createDataFrame(rows, "task_key string, text string, labels array<string>")
+    features = tagging.fit_features(docs)
+    train = tagging.training_features(features, docs)
+    assert len(features.stages[1].vocabulary) == 6
+    vocabulary = [*words.values(), "all", "never"]
+    want = sorted((key, label) for key, _, labels in rows for label in labels)
+    for learner in sorted(tagging.LINEAR_LEARNERS):
+        joint = tagging.predict_jointly(tagging.fit_joint_model(train, vocabulary, learner), train)
+        separate = tagging.predict_labels(tagging.fit_label_models(train, vocabulary, learner), train)
+        assert sorted(map(tuple, joint.collect())) == want
+        assert sorted(map(tuple, separate.collect())) == want
+    train.unpersist()

@@ -30,6 +30,27 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def test_stream_jobs_resume_where_they_stopped(spark, small_dir, tmp_path):
+    """The registered jobs run over a landing folder that grows between two runs."""
+    staged = _land_in_slices(spark, small_dir, str(tmp_path / "staged"), slices=2)
+    source = tmp_path / "source"
+    (source / "issue_pages.parquet").mkdir(parents=True)
+    for name in ("tasks", "employees", "projects"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(str(source / f"{name}.parquet"))
+    for i, folder in enumerate(staged):
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folder, name), source / "issue_pages.parquet" / f"part-{i}-{name}")
+        health = SP.stream_fetch_health(spark, str(source))
+        merged = SP.stream_ingest_tracker_pages(spark, str(source))
+    want = I.ingest_fetch_health(spark, small_dir)
+    assert _rows(health, want.columns) == _rows(want, want.columns)
+    columns = ["task_key", "changed_at", "spent_seconds", "project_code", "assignee_code", "status", "text"]
+    assert _rows(merged, columns) == _rows(I.ingest_tracker_pages(spark, small_dir), columns)
+    landed = spark.read.parquet(os.path.join(SP.stream_folder(spark, "ingest", str(source)), "landed"))
+    assert landed.count() == landed.select("page_id", "position").distinct().count()
+
+
 def test_stream_survives_restart_and_matches_batch(spark, sf_dir, tmp_path):
     slices = _land_in_slices(spark, sf_dir, str(tmp_path / "staged"))
     landing = str(tmp_path / "landing")
