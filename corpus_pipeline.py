@@ -41,9 +41,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out that benchmark items contain."""
-    phrases = decontaminate.load_phrases(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = docs.withColumn("spans", decontaminate.matches(phrases, "text")["spans"])
-    return _with_text(found, decontaminate.without_spans(F.col("text"), F.col("spans")))
+    found = decontaminate.with_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _with_text(found, decontaminate.without_spans(F.col("text"), F.col("found.spans")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,11 +15,15 @@ is left out.
 Words are runs of letters, digits and non-ASCII characters with A-Z in lower
 case.  A phrase is ``size`` consecutive words of an item, or the whole item if
 it is shorter.  Items and documents that are null or have no words match nothing.
+
+A large benchmark is searched in parts of bounded size, each against all
+documents.  What the parts find is merged by text, word by word, so the result
+does not depend on how the benchmark was divided.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,14 +32,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from staffwise.llm.wordscan import NON_WORD, Scanner, chunks, covered, spans
+from staffwise.llm.storage import saved
+from staffwise.llm.wordscan import NON_WORD, Scanner, Words, chunks, covered, spans, windows
 
 WINDOW = 10
 
-# The benchmark is shipped to every task, so its size is checked first.
-MAX_BENCHMARK_BYTES = 64_000_000
+# The phrases of one part of the benchmark are shipped to every task at a time.
+PART_WORDS = 2_000_000
+PIECE_WORDS = 100_000  # longer items are divided, with phrases across the cut in the later piece
 
 FOUND = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: int, end: int>>>"
+FOUND_TYPE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
 
 class WaveletMatrix:
@@ -120,28 +127,35 @@ class Phrases:
     pairs: np.ndarray  # sorted codes of neighbouring words
     shortest: int
     by_size: dict[int, np.ndarray]  # phrase length -> matrix of symbols from 1 up
-    items: dict[int, list[list[str]]]  # the items that hold each phrase
+    holders: dict[int, tuple[np.ndarray, np.ndarray]]  # where the holders of each phrase begin, and all holders
+    items: list[str]  # the ids that holders point to
+
+
+def phrases_of_words(item_ids: list, hashes: np.ndarray, counts: np.ndarray, size: int = WINDOW) -> Phrases:
+    """Collect the phrases of items given as word hashes, ``counts[i]`` of them for item ``i``."""
+    vocabulary, symbols = np.unique(hashes, return_inverse=True)
+    symbols = (symbols + 1).astype(np.int32)
+    first, owner = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
+    pairs = symbols[:-1].astype(np.int64) * (len(vocabulary) + 1) + symbols[1:]
+    lengths = np.minimum(counts, size)
+    by_size, holders = {}, {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        own = np.flatnonzero(lengths == length)
+        n = counts[own] - length + 1
+        start, item = spans(first[own], n), np.repeat(own, n)
+        phrase = windows(hashes, length)[start]
+        order = np.lexsort((item, phrase))
+        phrase = phrase[order]
+        begin = np.flatnonzero(np.append(True, phrase[1:] != phrase[:-1]))
+        by_size[length] = symbols[start[order[begin]][:, None] + np.arange(length)]
+        holders[length] = np.append(begin, len(item)), item[order]
+    return Phrases(vocabulary, np.unique(pairs[owner[1:] == owner[:-1]]), min(by_size, default=size), by_size, holders, [str(i) for i in item_ids])
 
 
 def phrases_of(item_ids: list, texts: list[str | None], size: int = WINDOW) -> Phrases:
     """Collect the phrases of all benchmark items."""
     words = Scanner(NON_WORD, lower=True)(pa.array(texts, pa.large_string()))
-    vocabulary, symbols = np.unique(words.hash, return_inverse=True)
-    holders: dict[int, dict[tuple, set]] = {}
-    pairs = [np.zeros(0, np.int64)]
-    for i, item in enumerate(item_ids):
-        own = symbols[words.first[i] : words.first[i + 1]] + 1
-        pairs.append(own[:-1] * (len(vocabulary) + 1) + own[1:])
-        length = min(size, len(own))
-        for at in range(len(own) - length + 1 if length else 0):
-            holders.setdefault(length, {}).setdefault(tuple(own[at : at + length].tolist()), set()).add(str(item))
-    return Phrases(
-        vocabulary,
-        np.unique(np.concatenate(pairs)),
-        min(holders, default=size),
-        {n: np.array(list(found), np.int64) for n, found in holders.items()},
-        {n: [sorted(ids) for ids in found.values()] for n, found in holders.items()},
-    )
+    return phrases_of_words(item_ids, words.hash, words.counts(), size)
 
 
 def _stretches(symbols: np.ndarray, text: np.ndarray, phrases: Phrases) -> np.ndarray:
@@ -161,18 +175,16 @@ def _stretches(symbols: np.ndarray, text: np.ndarray, phrases: Phrases) -> np.nd
     return spans(begin[long], length[long])
 
 
-def find(scan: Scanner, texts: pa.Array, phrases: Phrases) -> list[dict]:
-    """Matches of all phrases in one shard: per text its counts, items and spans in code points."""
-    words = scan(texts)
-    counts, owner = words.counts(), words.owner()
+def search(words: Words, phrases: Phrases) -> tuple[np.ndarray, dict[int, set[str]]]:
+    """Which words of one shard lie inside a match, and the matching items by text."""
+    owner = words.owner()
     at = np.searchsorted(phrases.vocabulary, words.hash)
     at[at == len(phrases.vocabulary)] = 0
     hit = phrases.vocabulary[at] == words.hash if len(phrases.vocabulary) else np.zeros(len(at), bool)
     symbols = np.where(hit, at + 1, 0)
-    out = [{"n_words": int(n), "n_hit": 0, "items": [], "spans": []} for n in counts]
     held = _stretches(symbols, owner, phrases) if len(symbols) else np.zeros(0, np.int64)
     if not len(held):
-        return out
+        return np.zeros(len(symbols), bool), {}
     # A separator symbol of its own stands between stretches, so that no match crosses them.
     gap = np.flatnonzero(np.diff(held) != 1) + 1
     apart = np.concatenate([gap, np.flatnonzero(np.diff(owner[held])) + 1])
@@ -189,9 +201,15 @@ def find(scan: Scanner, texts: pa.Array, phrases: Phrases) -> list[dict]:
         ends.append(first + length)
         which = np.repeat(np.arange(len(matrix)), high - low)
         for doc, phrase in np.unique(np.stack([owner[first], which], 1), axis=0).tolist():
-            items.setdefault(doc, set()).update(phrases.items[length][phrase])
-    inside = covered(len(symbols), np.concatenate(starts), np.concatenate(ends))
-    # Merged spans, as code points of the text.
+            begin, holder = phrases.holders[length]
+            items.setdefault(doc, set()).update(phrases.items[i] for i in holder[begin[phrase] : begin[phrase + 1]])
+    return covered(len(symbols), np.concatenate(starts), np.concatenate(ends)), items
+
+
+def described(words: Words, inside: np.ndarray, items: dict[int, Iterable[str]]) -> list[dict]:
+    """Per text its counts, items and merged spans in code points."""
+    owner = words.owner()
+    out = [{"n_words": int(n), "n_hit": 0, "items": [], "spans": []} for n in words.counts()]
     same = np.zeros(len(inside), bool)
     same[1:] = inside[1:] & inside[:-1] & (owner[1:] == owner[:-1])
     begin = np.flatnonzero(inside & ~same)
@@ -206,29 +224,114 @@ def find(scan: Scanner, texts: pa.Array, phrases: Phrases) -> list[dict]:
     return out
 
 
-def load_phrases(benchmark: DataFrame, size: int = WINDOW) -> Phrases:
-    """Read the benchmark to the driver after checking that it is small."""
-    held = benchmark.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    if held > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {held} bytes; search it in parts of at most {MAX_BENCHMARK_BYTES}")
-    rows = benchmark.select("item_id", "text").collect()
-    return phrases_of([r.item_id for r in rows], [r.text for r in rows], size)
+def find(scan: Scanner, texts: pa.Array, phrases: Phrases) -> list[dict]:
+    """Matches of all phrases in one shard: per text its counts, items and spans in code points."""
+    words = scan(texts)
+    return described(words, *search(words, phrases))
+
+
+def _item_words(size: int):
+    """Word hashes of each item, in pieces that share ``size - 1`` words with the next."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scan, step = Scanner(NON_WORD, lower=True), PIECE_WORDS - size + 1
+        for batch in batches:
+            for begin, stop in chunks(batch.column(1)):
+                words = scan(batch.column(1)[begin:stop])
+                for item, a, b in zip(batch.column(0)[begin:stop].to_pylist(), words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+                    starts = range(a, max(a + 1, b - size + 1), step) if b > a else ()
+                    for at in starts:
+                        piece = words.hash[at : min(at + PIECE_WORDS, b)].tobytes()
+                        yield pa.RecordBatch.from_arrays([pa.array([item], pa.string()), pa.array([piece], pa.binary())], ["item_id", "words"])
+
+    return cut
+
+
+def benchmark_parts(benchmark: DataFrame, size: int = WINDOW) -> Iterator[Phrases]:
+    """The phrases of ``item_id, text``, in parts of about ``PART_WORDS`` words; one part at least."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(_item_words(size), "item_id string, words binary")
+    ids, held, n, parts = [], [], 0, 0
+
+    def part() -> Phrases:
+        counts = np.array([len(words) // 8 for words in held], np.int64)
+        return phrases_of_words(ids, np.frombuffer(b"".join(held), np.uint64), counts, size)
+
+    for row in items.toLocalIterator():
+        if n >= PART_WORDS:
+            yield part()
+            ids, held, n, parts = [], [], 0, parts + 1
+        ids.append(row.item_id)
+        held.append(bytes(row.words))
+        n += len(row.words) // 8
+    if ids or not parts:
+        yield part()
 
 
 def matches(phrases: Phrases, text: Column | str) -> Column:
     """A struct per text: words, words hit, matching items, and merged spans in code points."""
 
     @arrow_udf(FOUND)
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+    def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scan = Scanner(NON_WORD, lower=True)
         for texts in batches:
             found = []
             for begin, stop in chunks(texts):
                 found += find(scan, texts[begin:stop], phrases)
-            yield pa.array(found, kind)
+            yield pa.array(found, FOUND_TYPE)
+
+    return look(text)
+
+
+def _hits(phrases: Phrases):
+    """Texts with matches: their items, and where runs of matched words begin and end by turns."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scan = Scanner(NON_WORD, lower=True)
+        for batch in batches:
+            for begin, stop in chunks(batch.column(1)):
+                words = scan(batch.column(1)[begin:stop])
+                inside, items = search(words, phrases)
+                docs = list(items)
+                turns = [np.flatnonzero(np.diff(inside[words.first[doc] : words.first[doc + 1]], prepend=False, append=False)) for doc in docs]
+                columns = [batch.column(0)[begin:stop].take(pa.array(docs, pa.int64())), pa.array([sorted(items[doc]) for doc in docs], pa.list_(pa.string())), pa.array(turns, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["text_key", "hit_items", "turns"])
 
-    return search(text)
+    return look
+
+
+def _merged(text: str, hit_items: str, turns: str) -> Column:
+    """What ``matches`` gives, from the hits of all parts."""
+
+    @arrow_udf(FOUND)
+    def merge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        scan = Scanner(NON_WORD, lower=True)
+        for texts, items, listed in batches:
+            found = []
+            for begin, stop in chunks(texts):
+                words, own = scan(texts[begin:stop]), listed[begin:stop]
+                edge = np.asarray(own.flatten()) + np.repeat(words.first[:-1], np.asarray(own.value_lengths().fill_null(0)))
+                inside = covered(len(words.hash), edge[::2], edge[1::2])
+                found += described(words, inside, {i: ids for i, ids in enumerate(items[begin:stop].to_pylist()) if ids})
+            yield pa.array(found, FOUND_TYPE)
+
+    return merge(text, hit_items, turns)
+
+
+def with_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+    """``documents`` with a ``found`` column: the matches of all benchmark phrases in ``text``."""
+    parts = benchmark_parts(benchmark, size)
+    phrases, following = next(parts), next(parts, None)
+    if following is None:
+        return documents.withColumn("found", matches(phrases, "text"))
+    key = F.sha2(F.col("text").cast("binary"), 256)
+    texts, hits = documents.where("text is not null").select(key.alias("text_key"), "text"), None
+    while phrases is not None:
+        found = saved(texts.mapInArrow(_hits(phrases), "text_key string, hit_items array<string>, turns array<long>").dropDuplicates(["text_key"]), "benchmark-hits")
+        hits = found if hits is None else hits.unionByName(found)
+        phrases, following = following, next(parts, None)
+    merged = hits.groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("hit_items"))).alias("hit_items"), F.flatten(F.collect_list("turns")).alias("turns"))
+    joined = documents.withColumn("text_key", key).join(merged, "text_key", "left")
+    return joined.select(*documents.columns, _merged("text", "hit_items", "turns").alias("found"))
 
 
 def without_spans(text: Column, found: Column) -> Column:
@@ -247,8 +350,7 @@ def without_spans(text: Column, found: Column) -> Column:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark phrases, how many of their words, and from which items."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    phrases = load_phrases(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    found = documents.select("doc_id", matches(phrases, "text").alias("found"))
+    found = with_matches(documents.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.select(
         "doc_id",
         "found.n_words",

@@ -90,6 +90,16 @@ def test_benchmark_phrases():
         assert sum(len(split(text[s["start"] : s["end"]])) for s in got["spans"]) == len(hit)
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, documents, monkeypatch):
+    texts = [t for _, t in made_up_texts()]
+    benchmark = spark.createDataFrame([("a", texts[5]), ("b", "one TWO"), ("c", None), *((f"d{i}", texts[i]) for i in range(10, 30))], "item_id string, text string").coalesce(1)
+    whole = sorted(decontaminate.with_matches(documents, benchmark).collect())
+    monkeypatch.setattr(decontaminate, "PART_WORDS", 200)
+    monkeypatch.setattr(decontaminate, "PIECE_WORDS", 25)
+    assert len(list(decontaminate.benchmark_parts(benchmark))) > 2
+    assert sorted(decontaminate.with_matches(documents, benchmark).collect()) == whole
+
+
 def test_packing_keeps_every_token(documents):
     placed = packing.pack(packing.saved(packing.token_pieces(documents, tokenizer_path(), window=64, with_ids=True), "pieces"), packing.CLASSES)
     encode = WordTokens(open(tokenizer_path(), encoding="utf-8").read())
