@@ -11,7 +11,10 @@ repeat and are dropped first.  In a shard, the pieces of text around an anchor
 stream in document order through a suffix automaton that grows with them.
 After each word it tells the longest suffix seen before, and a suffix of
 ``size`` words or more marks a repeated window.  Automata hold few anchors at a
-time, which bounds their memory.  They stay with the task that holds the shard
+time.  Anchors with very many pieces, such as a line that stands in every third
+document, are divided further: each of their windows goes by its own hash to
+where equal ones are, and all but the earliest are repeats.  So no task holds a
+whole group, and memory stays bounded.  Automata stay with the task that holds the shard
 and the pieces come to them, since sending every automaton to every document
 would cost the square of the corpus.
 
@@ -37,6 +40,7 @@ WINDOW = 20
 ANCHOR = 6  # words in the sequences that anchors are chosen from
 PIECE = 20  # most windows in one piece; the first and last then cover all its words
 AUTOMATON_WORDS = 50_000
+COMMON = 2_000  # pieces around one anchor that an automaton takes at most
 
 
 class SuffixAutomaton:
@@ -126,8 +130,44 @@ def _anchors(size: int):
     return find
 
 
+def _listed(lists: pa.Array, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether each anchor is in the list of its text."""
+    owner = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
+    return np.isin(mix(anchor + text.astype(np.uint64)), mix(np.asarray(lists.flatten()).view(np.uint64) + owner.astype(np.uint64)))
+
+
+def _rows(route: np.ndarray, doc: np.ndarray, place: np.ndarray, bits: np.ndarray, words: pa.Array) -> pa.RecordBatch:
+    columns = [pa.array(route.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(bits.astype(np.int32)), words]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "bits", "words"])
+
+
+def _leaders(content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest member of each group of equal content, and which members stand later than theirs."""
+    order = np.lexsort((place, doc, content))
+    turn = np.ones(len(order), bool)
+    turn[1:] = content[order[1:]] != content[order[:-1]]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(turn, np.arange(len(order)), 0))]
+    return order[turn], (doc != doc[first]) | (place != place[first])
+
+
+def _single_windows(doc: np.ndarray, place: np.ndarray, n: np.ndarray, window: np.ndarray) -> pa.RecordBatch:
+    """The earliest of each window of these pieces, routed by content, and the others as repeats."""
+    piece, offset = np.repeat(np.arange(len(n)), n), spans(np.zeros(len(n), np.int64), n)
+    own_doc, own_place = doc[piece], place[piece] + offset
+    lead, later = _leaders(window, own_doc, own_place)
+    bits = np.bincount(piece, later.astype(np.int64) << offset, len(n)).astype(np.int64)
+    again = np.flatnonzero(bits)
+    route = np.concatenate([window[lead], mix(doc[again].astype(np.uint64) + mix(place[again].astype(np.uint64)))])
+    parts = zip((own_doc[lead], own_place[lead], np.zeros(len(lead), np.int64)), (doc[again], place[again], bits[again]), strict=True)
+    return _rows(route, *(np.concatenate(p) for p in parts), pa.nulls(len(route), pa.binary()))
+
+
 def _suspects(size: int):
-    """Pieces around repeated anchors.  Of equal pieces in a batch only the earliest is sent with its words."""
+    """Pieces around repeated anchors.  Of equal pieces in a batch only the earliest is sent with its words.
+
+    Rows without words are repeats, as bits, or without bits a single window.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = Scanner(SPACES)
@@ -136,30 +176,24 @@ def _suspects(size: int):
             for begin, stop in chunks(batch.column(1)):
                 words = scan(batch.column(1)[begin:stop])
                 text, start, n, anchor = _pieces(words, size, PIECE)
-                listed = batch.column(2)[begin:stop]
-                owner = np.repeat(np.arange(stop - begin), np.asarray(listed.value_lengths().fill_null(0)))
-                repeated = mix(np.asarray(listed.flatten()).view(np.uint64) + owner.astype(np.uint64))
-                kept = np.isin(mix(anchor + text.astype(np.uint64)), repeated)
+                kept = _listed(batch.column(2)[begin:stop], text, anchor)
                 text, start, n, anchor = text[kept], start[kept], n[kept], anchor[kept]
                 if not len(text):
                     continue
                 whole = windows(words.hash, size)
-                content = mix(whole[start] + n.astype(np.uint64)) + whole[start + n - 1]
                 doc, place = ids[begin:stop][text], start - words.first[text]
-                order = np.lexsort((place, doc, content))
-                text, start, n, anchor, content, doc, place = (x[order] for x in (text, start, n, anchor, content, doc, place))
-                lead = np.ones(len(content), bool)
-                lead[1:] = content[1:] != content[:-1]
-                at = np.maximum.accumulate(np.where(lead, np.arange(len(lead)), 0))
-                lead |= (doc == doc[at]) & (place == place[at])
-                sent = np.where(lead, n + size - 1, 0)
+                common = _listed(batch.column(3)[begin:stop], text, anchor)
+                if common.any():
+                    yield _single_windows(doc[common], place[common], n[common], whole[spans(start[common], n[common])])
+                    start, n, anchor, doc, place = (x[~common] for x in (start, n, anchor, doc, place))
+                content = mix(whole[start] + n.astype(np.uint64)) + whole[start + n - 1]
+                later = _leaders(content, doc, place)[1]
+                sent = np.where(later, 0, n + size - 1)
                 symbols = (words.hash[spans(start, sent)] >> np.uint64(32)).astype(np.uint32)
                 ends = np.concatenate([[0], np.cumsum(sent)]).astype(np.int32) * 4
                 binary = pa.Array.from_buffers(pa.binary(), len(sent), [None, pa.py_buffer(ends), pa.py_buffer(symbols)])
-                route = np.where(lead, anchor, content).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(route), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), binary], ["anchor", "doc_id", "start", "n", "words"]
-                )
+                route = np.where(later, mix(doc.astype(np.uint64) + mix(place.astype(np.uint64))), anchor)
+                yield _rows(route, doc, place, np.where(later, (1 << n) - 1, 0), binary)
 
     return find
 
@@ -169,12 +203,18 @@ def _repeats(size: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, anchor, seen = SuffixAutomaton(), None, {}
+        window, earliest = None, None
         for batch in batches:
             found: list[tuple[int, int, int]] = []
-            for key, doc, start, n, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                every = (1 << n) - 1
+            for key, doc, start, bits, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bits:
+                    found.append((doc, start, bits))
+                    continue
                 if not words:
-                    found.append((doc, start, every))
+                    if key != window:
+                        window, earliest = key, (doc, start)
+                    elif earliest != (doc, start):
+                        found.append((doc, start, 1))
                     continue
                 if key != anchor:
                     anchor, seen = key, {}
@@ -182,8 +222,8 @@ def _repeats(size: int):
                         automaton = SuffixAutomaton()
                 first = seen.setdefault(words, (doc, start))
                 if first != (doc, start):
-                    found.append((doc, start, every))
-                elif len(seen) and (known := automaton.feed(np.frombuffer(words, np.uint32).tolist())):
+                    found.append((doc, start, (1 << (len(words) // 4 - size + 1)) - 1))
+                elif known := automaton.feed(np.frombuffer(words, np.uint32).tolist()):
                     bits = sum(1 << i for i, length in enumerate(known[size - 1 :]) if length >= size)
                     if bits:
                         found.append((doc, start, bits))
@@ -237,6 +277,16 @@ def _cut(size: int, with_text: bool):
     return cut
 
 
+def _suspect_pieces(keyed: DataFrame, size: int) -> DataFrame:
+    """The pieces of ``doc_id, text`` that could repeat, with the key by which equal ones meet."""
+    anchors = keyed.mapInArrow(_anchors(size), "doc_id long, anchor long, times long")
+    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("all_times")).where("all_times > 1")
+    common = F.when(F.col("all_times") > COMMON, F.col("anchor"))
+    by_doc = anchors.select("doc_id", "anchor").join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(common).alias("common"))
+    listed = keyed.join(by_doc.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "anchors", "common")
+    return listed.mapInArrow(_suspects(size), "anchor long, doc_id long, start int, bits int, words binary")
+
+
 def without_repeats(documents: DataFrame, size: int = WINDOW, with_text: bool = True) -> DataFrame:
     """``documents`` with a ``passages`` column: word counts, a digest of the kept words, and the new text.
 
@@ -244,11 +294,7 @@ def without_repeats(documents: DataFrame, size: int = WINDOW, with_text: bool =
     ``with_text``.
     """
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = keyed.mapInArrow(_anchors(size), "doc_id long, anchor long, times long")
-    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    by_doc = anchors.select("doc_id", "anchor").join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    suspects = keyed.join(by_doc.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(_suspects(size), "anchor long, doc_id long, start int, n int, words binary")
-    ordered = suspects.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    ordered = _suspect_pieces(keyed, size).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     repeats = ordered.mapInArrow(_repeats(size), "doc_id long, start int, bits int")
     lists = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "bits")).alias("repeats")).withColumnRenamed("doc_id", "repeats_of")
     joined = documents.join(lists.hint("shuffle_hash"), documents["doc_id"].cast("long") == F.col("repeats_of"), "left")

@@ -37,10 +37,9 @@ def documents(spark):
     return spark.createDataFrame([(i, t, "kept") for i, t in made_up_texts()], DOCUMENTS)
 
 
-def test_repeated_passages(documents):
-    got = {r.doc_id: r.passages for r in passages.without_repeats(documents).collect()}
+def check_passages(got, texts):
     seen = set()
-    for doc, text in made_up_texts():
+    for doc, text in texts:
         words = re.findall("[^\x20\x09-\x0d]+", text or "")
         gone = set()
         for i in range(len(words) - 19):
@@ -54,6 +53,17 @@ def test_repeated_passages(documents):
         assert got[doc].text is None if not gone else got[doc].text.split() == kept.split()
 
 
+def test_repeated_passages(documents):
+    check_passages({r.doc_id: r.passages for r in passages.without_repeats(documents).collect()}, made_up_texts())
+
+
+def test_common_passages_are_spread(documents, monkeypatch):
+    monkeypatch.setattr(passages, "COMMON", 4)
+    check_passages({r.doc_id: r.passages for r in passages.without_repeats(documents).collect()}, made_up_texts())
+    pieces = passages._suspect_pieces(documents.select("doc_id", "text"), 20)
+    assert pieces.where("length(words) > 0").groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 4
+
+
 def test_near_duplicates(documents, monkeypatch):
     monkeypatch.setattr(jaccard, "SMALL_BUCKET", 3)  # so that buckets are split as well
     monkeypatch.setattr(jaccard, "BLOCK", 2)
