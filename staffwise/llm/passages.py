@@ -20,7 +20,7 @@ would cost the square of the corpus.
 
 Words are separated by ASCII white space and compared exactly.  Null and empty
 texts have no words; texts shorter than a window lose none.  Rows that share an
-id count as one document.
+id count as one document, so a repeated row keeps its text.
 """
 
 from __future__ import annotations
@@ -220,13 +220,16 @@ def _repeats(size: int):
                     anchor, seen = key, {}
                     if len(automaton.next) > AUTOMATON_WORDS:
                         automaton = SuffixAutomaton()
-                first = seen.setdefault(words, (doc, start))
-                if first != (doc, start):
-                    found.append((doc, start, (1 << (len(words) // 4 - size + 1)) - 1))
-                elif known := automaton.feed(np.frombuffer(words, np.uint32).tolist()):
-                    bits = sum(1 << i for i, length in enumerate(known[size - 1 :]) if length >= size)
-                    if bits:
-                        found.append((doc, start, bits))
+                if words in seen:
+                    # The same place again is a repeated row, not a repeated passage.
+                    if seen[words] != (doc, start):
+                        found.append((doc, start, (1 << (len(words) // 4 - size + 1)) - 1))
+                    continue
+                seen[words] = doc, start
+                known = automaton.feed(np.frombuffer(words, np.uint32).tolist())
+                bits = sum(1 << i for i, length in enumerate(known[size - 1 :]) if length >= size)
+                if bits:
+                    found.append((doc, start, bits))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "start", "bits"])
 

@@ -64,6 +64,15 @@ def test_common_passages_are_spread(documents, monkeypatch):
     assert pieces.where("length(words) > 0").groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 4
 
 
+@pytest.mark.parametrize("common", [1, passages.COMMON])
+def test_repeated_rows_keep_their_passages(documents, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON", common)
+    rows = passages.without_repeats(documents.unionByName(documents)).collect()
+    assert len(rows) == 2 * len(made_up_texts())
+    for half in (sorted(rows, key=lambda r: r.doc_id)[::2], sorted(rows, key=lambda r: r.doc_id)[1::2]):
+        check_passages({r.doc_id: r.passages for r in half}, made_up_texts())
+
+
 def test_near_duplicates(documents, monkeypatch):
     monkeypatch.setattr(jaccard, "SMALL_BUCKET", 3)  # so that buckets are split as well
     monkeypatch.setattr(jaccard, "BLOCK", 2)
