@@ -46,7 +46,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
+    """Pack the tokens of all documents into padded training sequences."""
     return packing.pack_documents(docs)
 
 

@@ -6,7 +6,7 @@ however many documents there are.  All ways to fill a window with up to three
 classes are enumerated, non-negative least squares finds how often to repeat
 each so that the histogram is used up, the counts are rounded down, and what is
 left is packed greedily, class by class.  Pieces then look up their place by
-their rank within their class.
+their rank within their class, and the ids of each sequence are joined and padded.
 
 A null or empty text is the end-of-document id alone.
 """
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -31,7 +31,7 @@ WINDOW = 2048
 CLASSES = 256
 END_ID = 1
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, size_class int, rank_in_part long"
+PIECES = "doc_id long, start long, length long, doc_tokens long, part int, size_class int, rank_in_part long"
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
@@ -59,17 +59,15 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, window: int = WINDOW
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
                 length = np.minimum(sizes[doc] - start, window)
                 first = (np.cumsum(sizes) - sizes)[doc] + start
-                raw = ids.tobytes()
-                crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(first.tolist(), (first + length).tolist(), strict=True)]
                 kind = -(-length // unit)
                 order = np.argsort(kind, kind="stable")
                 counts = np.bincount(kind, minlength=CLASSES + 1)
                 rank = np.empty(len(kind), np.int64)
                 rank[order] = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(ranks, counts)
                 ranks += counts
-                columns = [batch.column(0)[begin:stop].take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(crc, pa.int64()), pa.array(sizes[doc])]
+                columns = [batch.column(0)[begin:stop].take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(sizes[doc])]
                 columns += [pa.array(np.full(len(doc), part, np.int32)), pa.array(kind.astype(np.int32)), pa.array(rank)]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "size_class", "rank_in_part"]
+                names = ["doc_id", "start", "length", "doc_tokens", "part", "size_class", "rank_in_part"]
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(ids.astype(np.int32))))
                     names.append("ids")
@@ -179,29 +177,51 @@ def pack(pieces: DataFrame, classes: int = CLASSES) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(out[0]), pa.array(out[1])], ["sequence_id", "place"])
 
     earlier = F.sum("n").over(Window.partitionBy("size_class").orderBy("part")) - F.col("n")
-    ranked = pieces.join(per_part.select("part", "size_class", earlier.alias("earlier")), ["part", "size_class"])
-    seated = ranked.withColumn("seat", seat("size_class", F.col("rank_in_part") + F.col("earlier")))
-    before = Window.partitionBy("seat.sequence_id").orderBy("seat.place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = seated.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))
-    return placed.withColumn("sequence_id", F.col("seat.sequence_id")).drop("part", "size_class", "rank_in_part", "earlier", "seat")
+    # Token ids are large, so they are shuffled only once, to their sequence.
+    ranked = pieces.join(F.broadcast(per_part.select("part", "size_class", earlier.alias("earlier"))), ["part", "size_class"])
+    seated = ranked.withColumn("seat", seat("size_class", F.col("rank_in_part") + F.col("earlier"))).withColumns({"sequence_id": F.col("seat.sequence_id"), "place": F.col("seat.place")})
+    before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    placed = seated.drop("part", "size_class", "rank_in_part", "earlier", "seat").withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))
+    return placed.drop("place")
 
 
 def sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """The packed sequences themselves: ids in order, padded to ``window``.
+    """The packed sequences themselves: ids in order, padded to ``window``, and the pieces they hold.
 
     ``placed`` is the result of ``pack`` on pieces that carry their ids.
     """
-    joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda piece: piece["ids"]))
-    rows = placed.groupBy("sequence_id").agg(joined.alias("ids"))
+    fields = ("offset", "doc_id", "start", "length", "doc_tokens")
+    rows = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(*fields, "ids"))).alias("held"))
+    joined = F.flatten(F.transform("held", lambda piece: piece["ids"]))
+    pieces = F.transform("held", lambda piece: F.struct(*(piece[f].alias(f) for f in fields)))
+    rows = rows.select("sequence_id", joined.alias("ids"), pieces.alias("pieces"))
     return rows.withColumn("ids", F.concat("ids", F.array_repeat(F.lit(pad_id), F.lit(window) - F.size("ids"))))
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenise and pack all documents; one row per piece."""
-    return pack(saved(token_pieces(documents, tokenizer_file or tokenizer_path()), "pieces"))
+    """Tokenise and pack all documents; one row per padded sequence, with the pieces it holds."""
+    return sequences(pack(saved(token_pieces(documents, tokenizer_file or tokenizer_path(), with_ids=True), "pieces")))
+
+
+def checksums(ids: str, pieces: str) -> Column:
+    """CRC-32 of each piece's ids, as they stand in the sequence."""
+
+    @arrow_udf("array<long>")
+    def check(ids: pa.Array, offsets: pa.Array, lengths: pa.Array) -> pa.Array:
+        counts = np.asarray(offsets.value_lengths())
+        before = np.cumsum(np.asarray(ids.value_lengths()), dtype=np.int64) - np.asarray(ids.value_lengths())
+        first = np.asarray(offsets.flatten()) + np.repeat(before, counts)
+        raw = memoryview(np.ascontiguousarray(ids.flatten(), "<u4")).cast("B")
+        crc = [zlib.crc32(raw[4 * a : 4 * (a + n)]) for a, n in zip(first.tolist(), lengths.flatten().to_pylist(), strict=True)]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(crc, pa.int64()))
+
+    return check(ids, F.col(f"{pieces}.offset"), F.col(f"{pieces}.length"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    placed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids there."""
+    packed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    checked = packed.select("sequence_id", "pieces", checksums("ids", "pieces").alias("crc"))
+    rows = checked.select("sequence_id", F.explode(F.arrays_zip("pieces", "crc")).alias("row"))
+    piece = F.col("row.pieces")
+    return rows.select(piece["doc_id"].alias("doc_id"), piece["start"].alias("start"), piece["length"].alias("length"), F.col("row.crc").alias("ids_crc32"), piece["doc_tokens"].alias("doc_tokens"), "sequence_id", piece["offset"].alias("offset"))

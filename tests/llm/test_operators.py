@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,18 @@ def test_packing_keeps_every_token(documents):
         assert len(row.ids) == 256
 
 
+def test_packed_documents_are_the_sequences(spark, documents, tmp_path):
+    encode = WordTokens(open(tokenizer_path(), encoding="utf-8").read())
+    packed = packing.pack_documents(documents).collect()
+    assert all(len(row.ids) == packing.WINDOW for row in packed)
+    found = {(p.doc_id, p.start): row.ids[p.offset : p.offset + p.length] for row in packed for p in row.pieces}
+    want = {(doc, 0): [*encode(pa.array([text], pa.string()))[0].tolist(), packing.END_ID] for doc, text in made_up_texts()}
+    assert found == want
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.start): r.ids_crc32 for r in rows} == {k: zlib.crc32(np.array(ids, "<u4").tobytes()) for k, ids in want.items()}
+
+
 def test_word_tokens_equal_the_tokenizer():
     encode = WordTokens(open(tokenizer_path(), encoding="utf-8").read())
     rng = random.Random(5)
