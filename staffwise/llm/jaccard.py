@@ -7,8 +7,10 @@ are chosen, the same for all texts there, and texts that share the value of a
 chosen coordinate go on together.  With 1/0.8 coordinates per node on average, a
 similar pair is expected to stay together at any depth while others part ways.
 Small buckets are compared pair by pair.  In a large bucket all texts are
-compared with a few of them; those like one are linked to it and stay only as
-partners for the others.  Independent runs repeat this until the target recall.
+compared with a few of them, one from each group of texts linked so far, and
+split further until the bucket is small or all its texts are linked to each
+other.  Independent runs repeat this until the target recall, with more runs for
+texts that were split more often.
 
 What the runs link is then checked on the full shingle sets, within each group
 of linked texts and in blocks of bounded size.
@@ -36,7 +38,7 @@ from staffwise.llm.wordscan import NON_WORD, Scanner, chunks, mix, windows
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-DEPTH = 3  # levels of splitting that the number of runs allows for
+DEPTH = 3  # levels of splitting that the first runs allow for
 
 COORDINATES = 128
 CANDIDATE = SIMILARITY - 0.12  # of equal coordinates; over three standard deviations below
@@ -111,14 +113,19 @@ def _children(path: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(rows), np.concatenate(nodes)
 
 
-def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        sketch = _matrix(batch.column(1))
-        for run in range(runs_needed()):
-            rows, nodes = _children(np.full(len(sketch), mix(np.array([run + 1], np.uint64))[0]), sketch)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(np.ones(len(rows), bool))], ["path", "doc_id", "open"])
+def _roots(first: int, stop: int):
+    """The first split of the runs from ``first`` up to ``stop``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sketch = _matrix(batch.column(1))
+            for run in range(first, stop):
+                rows, nodes = _children(np.full(len(sketch), mix(np.array([run + 1], np.uint64))[0]), sketch)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column(0).take(pa.array(rows))], ["path", "doc_id"])
+
+    return split
 
 
 def _forest(alike: np.ndarray) -> np.ndarray:
@@ -161,72 +168,74 @@ def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _split_large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each member of a large bucket to a pivot like it, and send all on to the next level."""
+    """Link members of a large bucket to every pivot like them, and send all but the pivots to the next level."""
     for batch in batches:
         if not batch.num_rows:
             continue
         path = np.asarray(batch.column(0)).view(np.uint64)
-        ids, sketch = np.asarray(batch.column(1)), _matrix(batch.column(3))
-        listed = batch.column(4)
-        counts, pivots = np.asarray(listed.value_lengths()), listed.flatten()
+        ids, sketch = np.asarray(batch.column(1)), _matrix(batch.column(2))
+        listed = batch.column(3)
+        pivots = listed.flatten()
         pivot, pivot_sketch = np.asarray(pivots.field("doc_id")), _matrix(pivots.field("sketch"))
-        row = np.repeat(np.arange(len(ids)), counts)
-        linked_to = np.full(len(ids), -1)
-        closed = np.zeros(len(ids), bool)
-        for begin in range(0, len(row), 50_000):
-            part = slice(begin, begin + 50_000)
-            alike = (sketch[row[part]] == pivot_sketch[part]).sum(1) >= CANDIDATE * COORDINATES
-            at = np.flatnonzero(alike) + begin
-            closed[row[at]] = True
-            at = at[pivot[at] != ids[row[at]]]
-            linked_to[row[at]] = at
-        still_open = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool) & ~closed
-        # With fewer pivots than allowed, every open text was one, and the bucket is done.
-        more = np.flatnonzero(counts == PIVOTS)
+        row = np.repeat(np.arange(len(ids)), np.asarray(listed.value_lengths()))
+        same = pivot == ids[row]
+        alike = [(sketch[row[at : at + 50_000]] == pivot_sketch[at : at + 50_000]).sum(1) >= CANDIDATE * COORDINATES for at in range(0, len(row), 50_000)]
+        linked = np.flatnonzero(np.concatenate(alike) & ~same)
+        # A pivot has been compared with the whole bucket.
+        more = np.setdiff1d(np.arange(len(ids)), row[same])
         rows, nodes = _children(path[more], sketch[more])
-        rows = more[rows]
-        linked = np.flatnonzero(linked_to >= 0)
         columns = [
             pa.array(np.concatenate([nodes.view(np.int64), np.zeros(len(linked), np.int64)])),
-            pa.array(np.concatenate([ids[rows], ids[linked]])),
-            pa.array(np.concatenate([still_open[rows], np.zeros(len(linked), bool)])),
-            pa.array(np.concatenate([np.zeros(len(rows), np.int64), pivot[linked_to[linked]]]), mask=np.arange(len(rows) + len(linked)) < len(rows)),
+            pa.array(np.concatenate([ids[more[rows]], ids[row[linked]]])),
+            pa.array(np.concatenate([np.zeros(len(rows), np.int64), pivot[linked]]), mask=np.arange(len(rows) + len(linked)) < len(rows)),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "open", "linked_to"])
+        yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "linked_to"])
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    out = tables[0]
+    for more in tables[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
     """Links ``a, b`` found by all runs over ``doc_id, sketch``; they span each group of similar texts."""
-    found = []
-    frontier = saved(sketches.mapInArrow(_roots, "path long, doc_id long, open boolean"), "paths")
-    while True:
-        sizes = frontier.groupBy("path").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("n > 1 and open")
-        small = frontier.join(sizes.where(F.col("n") <= SMALL_BUCKET).select("path"), "path")
-        # Runs often gather the same texts again; each set of texts is compared once.
-        sets = small.groupBy("path").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where("size(ids) > 1").groupBy("ids").agg(F.min("path").alias("bucket"))
-        members = sets.select("bucket", F.explode("ids").alias("doc_id")).join(sketches, "doc_id")
-        buckets = members.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-        found.append(saved(buckets.select("members").mapInArrow(_compare_small, "a long, b long").distinct(), "links"))
-
-        large = frontier.join(sizes.where(F.col("n") > SMALL_BUCKET).select("path"), "path")
-        order = F.row_number().over(Window.partitionBy("path").orderBy(F.xxhash64("path", "doc_id"), "doc_id"))
-        chosen = large.where("open").withColumn("rank", order).where(F.col("rank") <= PIVOTS).join(sketches, "doc_id")
-        pivots = chosen.groupBy("path").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("pivots"))
-        rows = large.join(sketches, "doc_id").join(pivots, "path").select("path", "doc_id", "open", "sketch", "pivots")
-        split = saved(rows.mapInArrow(_split_large, "path long, doc_id long, open boolean, linked_to long"), "paths")
-        if split.isEmpty():
-            break
-        if len(found) == 1:
-            # From here on only a few texts are left, and so are their sketches.
-            sketches = saved(sketches.join(split.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
-        found.append(split.where("linked_to is not null").select(F.col("doc_id").alias("a"), F.col("linked_to").alias("b")))
-        frontier = split.where("linked_to is null").drop("linked_to")
-        if frontier.where("open").isEmpty():
-            break
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+    found, runs, depth, groups = [], 0, DEPTH, None
+    while runs < (needed := runs_needed(depth=depth)):
+        frontier = saved(sketches.mapInArrow(_roots(runs, needed), "path long, doc_id long"), "paths")
+        runs, level = needed, 1
+        while True:
+            if groups is None:
+                grouped = frontier.withColumn("label", F.col("doc_id"))
+            else:
+                grouped = frontier.join(groups, "doc_id", "left").select("path", "doc_id", F.coalesce("root", "doc_id").alias("label"))
+            # A bucket whose texts are all linked to each other has nothing more to find.
+            sizes = grouped.groupBy("path").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+            small = frontier.join(sizes.where(F.col("n") <= SMALL_BUCKET).select("path"), "path")
+            # Runs often gather the same texts again; each set of texts is compared once.
+            sets = small.groupBy("path").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where("size(ids) > 1").groupBy("ids").agg(F.min("path").alias("bucket"))
+            members = sets.select("bucket", F.explode("ids").alias("doc_id")).join(sketches, "doc_id")
+            buckets = members.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+            found.append(saved(buckets.select("members").mapInArrow(_compare_small, "a long, b long").distinct(), "links"))
+
+            large = grouped.join(sizes.where(F.col("n") > SMALL_BUCKET).select("path"), "path")
+            one = large.groupBy("path", "label").agg(F.min(F.struct(F.xxhash64("path", "doc_id").alias("draw"), "doc_id")).alias("first"))
+            order = F.row_number().over(Window.partitionBy("path").orderBy("first"))
+            chosen = one.withColumn("rank", order).where(F.col("rank") <= PIVOTS).select("path", F.col("first.doc_id").alias("doc_id")).join(sketches, "doc_id")
+            pivots = chosen.groupBy("path").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("pivots"))
+            rows = large.join(sketches, "doc_id").join(pivots, "path").select("path", "doc_id", "sketch", "pivots")
+            split = saved(rows.mapInArrow(_split_large, "path long, doc_id long, linked_to long"), "paths")
+            if split.isEmpty():
+                break
+            if len(found) == 1:
+                # From here on only the texts of large buckets are left, and so are their sketches.
+                sketches = saved(sketches.join(split.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
+            found.append(split.where("linked_to is not null").select(F.col("doc_id").alias("a"), F.col("linked_to").alias("b")))
+            groups = saved(components(_union(found)).select(F.col("node").alias("doc_id"), "root").distinct(), "groups")
+            frontier, level = split.where("linked_to is null").drop("linked_to"), level + 1
+        depth = max(depth, level)
+    return _union(found)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,6 +91,16 @@ def test_near_duplicates(documents, monkeypatch):
     assert all(got[a][0] == got[b][0] for a, b in links)
 
 
+def test_chains_in_large_buckets_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SMALL_BUCKET", 12)
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(500)]
+    # Each text is like its neighbours, and the first is unlike the last.
+    rows = [(i, " ".join(words[8 * i : 8 * i + 100])) for i in range(50)]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 1), (0, 2)}
+
+
 def test_benchmark_phrases():
     texts = [t for _, t in made_up_texts()]
     items = [("a", texts[5]), ("b", "one TWO"), ("c", None), ("d", "?!")]
