@@ -7,8 +7,9 @@ every term near a protected value reveals of it.  Seeing a value unexpectedly ca
 ``log(documents with the term / documents with the term near the value)`` of that
 open, and the rest is disclosed.  Terms that disclose most of it are generalised to
 the kind of word they are, and terms that disclose nearly all of it are removed,
-wherever in the corpus they stand.  Pairs seen in fewer than three documents, or only
-in copies of one passage, prove nothing.
+wherever in the corpus they stand.  Pairs seen in fewer than three documents prove
+nothing, nor do values that mostly stand between the same words: those are copies of one
+passage, which tie every word in it to the value.
 
 Terms are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 Null texts count as empty and have no spans.  Repeated rows count as often as they
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from staffwise.llm.storage import saved
-from staffwise.llm.wordscan import NON_WORD, Scanner, Words, chunks, mix
+from staffwise.llm.wordscan import NON_WORD, Scanner, Words, chunks
 
 # Kinds of spans; the last two are terms.
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
@@ -38,6 +39,7 @@ NEAR_WORDS = 5  # on either side of a protected value
 MIN_DOCUMENTS = 3
 GENERALISE = 0.7  # share of a value's information
 REMOVE = 0.95
+COPIED = 2 / 3  # share of a value's surroundings that most of its documents have in common
 SIEVE_BITS = 1 << 24
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -95,7 +97,7 @@ def _places(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's protected values (as term 0) and the terms near them, with the passage around."""
+    """Each document's protected values (as term 0, with the number of terms near) and the terms near them."""
     scan = Scanner(NON_WORD, lower=True)
     for batch in batches:
         for begin, stop in chunks(batch.column(0)):
@@ -115,12 +117,11 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen = {}
                 for (a, kind, b), before, after in zip(found[i], low, high, strict=True):
                     near = np.r_[max(before - NEAR_WORDS, 0) : before, after : min(after + NEAR_WORDS, len(start))]
-                    near = hashes[near[free[near]]]
-                    passage, value = int(mix(near.sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0]), _value(kind, text[a:b])
-                    seen.update(((value, term), passage) for term in [0, *near.view(np.int64).tolist()])
-                rows += [(*pair, passage) for pair, passage in seen.items()]
+                    seen.setdefault(_value(kind, text[a:b]), set()).update(hashes[near[free[near]]].view(np.int64).tolist())
+                for value, terms in seen.items():
+                    rows += [(value, 0, len(terms)), *((value, term, 0) for term in terms)]
             columns = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["value", "term", "passage"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["value", "term", "around"])
 
 
 def _sieve(terms: DataFrame) -> np.ndarray:
@@ -157,55 +158,52 @@ def _uses(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """``term, disclosed``: terms that disclose at least the share ``GENERALISE`` of some protected value."""
     texts = documents.select("text")
-    near = texts.mapInArrow(_near, "value long, term long, passage long").groupBy("value", "term").agg(
-        F.count("*").alias("together"), F.min("passage").alias("low"), F.max("passage").alias("high")
-    )
-    kept = saved(near.where(F.col("together") >= MIN_DOCUMENTS).where("term = 0 or low < high"), "near-personal-data")
-    pairs = kept.where("term <> 0").select("value", "term", "together")
-    values = kept.where("term = 0").select("value", F.col("together").alias("known"))
+    near = texts.mapInArrow(_near, "value long, term long, around long").groupBy("value", "term").agg(F.count("*").alias("together"), F.sum("around").alias("around"))
+    kept = saved(near.where(F.col("together") >= MIN_DOCUMENTS), "near-personal-data")
+    values = kept.where("term = 0").select("value", F.col("together").alias("known"), (F.col("around") / F.col("together")).alias("around"))
+    pairs = kept.where("term <> 0").select("value", "term", "together").join(values, "value")
+    copied = pairs.where("2 * together > known").groupBy("value", "around").count().where(F.col("count") > COPIED * F.col("around"))
+    pairs = saved(pairs.join(copied, "value", "left_anti"), "ties-to-personal-data")
     bits = _sieve(pairs)
     if not bits.any():
         return pairs.select("term", F.lit(1.0).alias("disclosed")).limit(0)
     uses = texts.mapInArrow(_uses(bits), "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
     total = texts.count()
     open_ = F.log(F.col("documents") / F.col("together")) / F.log(total / F.col("known"))
-    joined = pairs.join(values, "value").where(F.col("known") < total).join(uses, "term")
+    joined = pairs.where(F.col("known") < total).join(uses, "term")
     return joined.groupBy("term").agg(F.max(1 - open_).alias("disclosed")).where(F.col("disclosed") >= GENERALISE)
 
 
 def _occurrences(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Where the terms of the sieve stand."""
+    """Where the terms of the sieve stand outside of personal data."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = Scanner(NON_WORD, lower=True)
         for batch in batches:
             for begin, stop in chunks(batch.column(1)):
                 words = scan(batch.column(1)[begin:stop])
-                kept = _passing(words, bits)
-                start, end = (places[kept] for places in _places(words))
-                document = batch.column(0)[begin:stop].take(pa.array(words.owner()[kept]))
-                yield pa.RecordBatch.from_arrays([document, pa.array(words.hash[kept].view(np.int64)), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["document", "term", "start", "end"])
+                kept, owner = _passing(words, bits), words.owner()
+                start, end = _places(words)
+                free = np.ones(len(kept), bool)
+                for i in np.unique(owner[kept]):
+                    mine = np.arange(*np.searchsorted(owner[kept], [i, i + 1]))
+                    for first, _, last in find_personal(batch.column(1)[begin + int(i)].as_py()):
+                        low, high = np.searchsorted(end[kept[mine]], first, "right"), np.searchsorted(start[kept[mine]], last)
+                        free[mine[low:high]] = False
+                kept = kept[free]
+                document = batch.column(0)[begin:stop].take(pa.array(owner[kept]))
+                yield pa.RecordBatch.from_arrays([document, pa.array(words.hash[kept].view(np.int64)), pa.array(start[kept], pa.int32()), pa.array(end[kept], pa.int32())], ["document", "term", "start", "end"])
 
     return find
 
 
-def _all_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Personal data of each text and those of its revealing terms that lie outside."""
-    for texts, terms in batches:
-        ends, rows = [0], []
-        for text, listed in zip(texts.to_pylist(), terms.to_pylist(), strict=True):
-            found = find_personal(text or "")
-            more, reach, at = [], 0, 0
-            for start, kind, end in sorted((t["start"], t["kind"], t["end"]) for t in listed or []):
-                while at < len(found) and found[at][0] < end:
-                    reach, at = max(reach, found[at][2]), at + 1
-                if reach <= start:
-                    more.append((start, kind, end))
-            rows += sorted(found + more)
-            ends.append(len(rows))
+def _personal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        found = [find_personal(text or "") for text in texts.to_pylist()]
+        rows = [span for spans in found for span in spans]
         columns = zip(*rows, strict=True) if rows else ([], [], [])
-        spans = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in columns], ["start", "kind", "end"])
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)
+        ends = np.cumsum([0, *map(len, found)])
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in columns], ["start", "kind", "end"]))
 
 
 def with_private_spans(documents: DataFrame, name: str = "private") -> DataFrame:
@@ -214,19 +212,18 @@ def with_private_spans(documents: DataFrame, name: str = "private") -> DataFrame
     Positions count characters, and kinds are places in ``KINDS``.  The other
     columns stay; one called ``name`` is replaced.
     """
-    spans = arrow_udf(_all_spans, SPANS)
+    found = documents.withColumn(name, arrow_udf(_personal, SPANS)("text"))
     terms = saved(revealing_terms(documents), "revealing-terms")
     bits = _sieve(terms)
     if not bits.any():
-        return documents.withColumn(name, spans("text", F.lit(None).cast(SPANS)))
-    # Rows are told apart by id and text, so that the texts themselves need not be grouped.
-    key = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), "text"), 256)
-    found = documents.select(key.alias("document"), "text").mapInArrow(_occurrences(bits), "document string, term long, start int, end int")
+        return found
+    # Rows are told apart by id and text; the digest is a column, so that the join needs no texts.
+    key = F.unhex(F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), "text"), 256))
+    places = documents.select(key.alias("document"), "text").mapInArrow(_occurrences(bits), "document binary, term long, start int, end int")
     kind = F.when(F.col("disclosed") >= REMOVE, REMOVED).otherwise(GENERALISED)
-    listed = found.join(terms, "term").groupBy("document").agg(F.collect_set(F.struct("start", kind.alias("kind"), "end")).alias("terms"))
-    listed = saved(listed, "revealing-places").select(F.col("document").alias("_document"), F.col("terms").alias("_terms"))
-    joined = documents.join(listed, key == F.col("_document"), "left")
-    return joined.withColumn(name, spans("text", "_terms")).drop("_document", "_terms")
+    listed = places.join(terms, "term").groupBy("document").agg(F.collect_set(F.struct("start", kind.alias("kind"), "end")).alias("_terms"))
+    joined = found.withColumn("_document", key).join(listed.withColumnRenamed("document", "_document"), "_document", "left")
+    return joined.withColumn(name, F.when(F.col("_terms").isNull(), F.col(name)).otherwise(F.array_sort(F.concat(name, "_terms")))).drop("_document", "_terms")
 
 
 def sanitised(text: Column | str, spans: Column | str) -> Column:
