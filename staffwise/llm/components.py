@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staffwise.llm.storage import saved
@@ -27,10 +27,28 @@ def components(edges: DataFrame) -> DataFrame:
     Every round is written to shared storage, so that lost executors cost one
     round and plans stay short.
     """
-    current, before = saved(edges.where("a <> b").select("a", "b").distinct(), "edges"), None
+    current, before = edges.where("a <> b").select("a", "b").distinct(), None
     while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        # Counted while writing, without a job of its own.
+        seen = Observation()
+        current = saved(current.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "edges")
+        if seen.get == before or not seen.get["n"]:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state
-        current = saved(_stars(_stars(current, larger=True), larger=False), "edges")
+        before = seen.get
+        current = _stars(_stars(current, larger=True), larger=False)
+
+
+def merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``node, root`` of known ``groups`` after more ``links`` (``a, b``).
+
+    Only the roots that the links connect are looked at, not the links that made
+    the groups.
+    """
+    if groups is None:
+        return saved(components(links), "groups")
+    ends = links.select(F.posexplode(F.array("a", "b")).alias("end", "node"), F.struct("a", "b").alias("link"))
+    known = ends.join(groups, "node", "left").select("link", "end", "node", F.coalesce("root", "node").alias("root"))
+    between = known.groupBy("link").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+    moved = components(between).select(F.col("node").alias("root"), F.col("root").alias("to"))
+    everyone = groups.unionByName(known.select("node", "root")).distinct()
+    return saved(everyone.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "groups")

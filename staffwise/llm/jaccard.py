@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.llm.components import components
+from staffwise.llm.components import components, merged
 from staffwise.llm.storage import saved
 from staffwise.llm.wordscan import NON_WORD, Scanner, chunks, mix, windows
 
@@ -192,16 +192,9 @@ def _split_large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "linked_to"])
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    out = tables[0]
-    for more in tables[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def candidate_links(sketches: DataFrame) -> DataFrame:
-    """Links ``a, b`` found by all runs over ``doc_id, sketch``; they span each group of similar texts."""
-    found, runs, depth, groups = [], 0, DEPTH, None
+def candidate_groups(sketches: DataFrame) -> DataFrame:
+    """``node, root`` of each text of ``doc_id, sketch`` that the runs find similar to another, by group."""
+    runs, depth, groups = 0, DEPTH, None
     while runs < (needed := runs_needed(depth=depth)):
         frontier = saved(sketches.mapInArrow(_roots(runs, needed), "path long, doc_id long"), "paths")
         runs, level = needed, 1
@@ -209,7 +202,7 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
             if groups is None:
                 grouped = frontier.withColumn("label", F.col("doc_id"))
             else:
-                grouped = frontier.join(groups, "doc_id", "left").select("path", "doc_id", F.coalesce("root", "doc_id").alias("label"))
+                grouped = frontier.join(groups, F.col("doc_id") == F.col("node"), "left").select("path", "doc_id", F.coalesce("root", "doc_id").alias("label"))
             # A bucket whose texts are all linked to each other has nothing more to find.
             sizes = grouped.groupBy("path").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             small = frontier.join(sizes.where(F.col("n") <= SMALL_BUCKET).select("path"), "path")
@@ -217,7 +210,7 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
             sets = small.groupBy("path").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).where("size(ids) > 1").groupBy("ids").agg(F.min("path").alias("bucket"))
             members = sets.select("bucket", F.explode("ids").alias("doc_id")).join(sketches, "doc_id")
             buckets = members.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-            found.append(saved(buckets.select("members").mapInArrow(_compare_small, "a long, b long").distinct(), "links"))
+            links = buckets.select("members").mapInArrow(_compare_small, "a long, b long").distinct()
 
             large = grouped.join(sizes.where(F.col("n") > SMALL_BUCKET).select("path"), "path")
             one = large.groupBy("path", "label").agg(F.min(F.struct(F.xxhash64("path", "doc_id").alias("draw"), "doc_id")).alias("first"))
@@ -226,16 +219,16 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
             pivots = chosen.groupBy("path").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("pivots"))
             rows = large.join(sketches, "doc_id").join(pivots, "path").select("path", "doc_id", "sketch", "pivots")
             split = saved(rows.mapInArrow(_split_large, "path long, doc_id long, linked_to long"), "paths")
-            if split.isEmpty():
+            groups = merged(groups, links.unionByName(split.where("linked_to is not null").select(F.col("doc_id").alias("a"), F.col("linked_to").alias("b"))))
+            frontier = split.where("linked_to is null").drop("linked_to")
+            if frontier.isEmpty():
                 break
-            if len(found) == 1:
+            if depth == DEPTH and level == 1:
                 # From here on only the texts of large buckets are left, and so are their sketches.
-                sketches = saved(sketches.join(split.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
-            found.append(split.where("linked_to is not null").select(F.col("doc_id").alias("a"), F.col("linked_to").alias("b")))
-            groups = saved(components(_union(found)).select(F.col("node").alias("doc_id"), "root").distinct(), "groups")
-            frontier, level = split.where("linked_to is null").drop("linked_to"), level + 1
+                sketches = saved(sketches.join(frontier.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
+            level += 1
         depth = max(depth, level)
-    return _union(found)
+    return groups
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,7 +303,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     worded = known.where("sketch is not null")
     copies = worded.groupBy("words_a", "words_b").agg(F.min("doc_id").alias("copy_of"))
     first = worded.join(copies.select(F.col("copy_of").alias("doc_id")).distinct(), "doc_id").select("doc_id", "sketch").dropDuplicates(["doc_id"])
-    groups = components(candidate_links(saved(first, "sketches")))
+    groups = candidate_groups(saved(first, "sketches"))
 
     # Blocks of each group, and every pair of blocks as a unit of work.
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -46,6 +46,17 @@ class SubwordModel:
         """What each n-gram adds to the log odds of class 1, before averaging."""
         return (self.embeddings @ (self.weights[1] - self.weights[0])).astype(np.float32)
 
+    def log_odds(self) -> LogOdds:
+        return LogOdds(self.gram_logits(), float(self.bias[1] - self.bias[0]))
+
+
+@dataclass
+class LogOdds:
+    """All that scoring needs of a model: the n-grams' logits and the bias."""
+
+    grams: np.ndarray
+    bias: float
+
 
 class Grams:
     """N-gram buckets of a batch of texts, and the windows of words over them."""
@@ -152,9 +163,9 @@ def fit(texts: list[str], labels: np.ndarray, dims: int = 8, rounds: int = 12, s
     return model
 
 
-def score_column(model: SubwordModel, text: Column | str) -> Column:
+def score_column(model: LogOdds, text: Column | str) -> Column:
     """Probability (0 to 1) that a text is toxic; whole texts, in vectorised batches."""
-    table, bias = model.gram_logits(), float(model.bias[1] - model.bias[0])
+    table, bias = model.grams, model.bias
 
     @arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -176,13 +187,26 @@ def held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_labelled(documents: DataFrame, labels: DataFrame) -> SubwordModel:
-    """Fit on a fixed, bounded sample of the labelled documents outside the held-out fifth."""
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit on all rows of ``doc_id, text, toxic`` and give the n-grams' logits and the bias."""
+    rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)]
+    rows.sort()
+    model = fit([text for _, text, _ in rows], np.array([toxic for *_, toxic in rows], int)).log_odds()
+    yield pa.RecordBatch.from_arrays([pa.array([model.grams.tobytes()], pa.binary()), pa.array([model.bias])], ["grams", "bias"])
+
+
+def fit_labelled(documents: DataFrame, labels: DataFrame) -> LogOdds:
+    """Fit on a fixed, bounded sample of the labelled documents outside the held-out fifth.
+
+    The sample is small enough for one task, which returns only the n-grams' logits.
+    Without any labelled document every text gets the same low score.
+    """
     usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id")).select("doc_id", "toxic")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_TEXTS)
     texts = documents.select("doc_id", "text").where(F.length("text").between(1, MAX_TRAINING_CHARS))
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text", "toxic"])
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    fitted = rows.repartition(1).mapInArrow(_fit_sample, "grams binary, bias double").first()
+    return LogOdds(np.frombuffer(fitted.grams, np.float32), fitted.bias) if fitted else fit([], np.zeros(0)).log_odds()
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
