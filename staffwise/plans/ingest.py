@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions.columns import ntz, run_stamp
-from staffwise.operators import effort, merge, pages
+from staffwise.operators import effort, merge, names, pages, reconcile, replies
 from staffwise.session import warehouse_dir
+from staffwise.sources import fs
 from staffwise.sources.tables import TableStore, read_table
 
 
@@ -225,3 +226,44 @@ def refresh_estimates_from_pages(spark: SparkSession, data_dir: str) -> DataFram
     store, run_dir = _fresh_store(spark, data_dir)
     result = ingest_stage(spark, _pages(spark, data_dir), store, run_dir, then=effort.estimate_effort)
     return result.tasks.select("task_key", "task_id", "spent_hours", "estimated_hours", "on_estimate")
+
+
+# ------------------------------------------------------------------ fetching
+
+
+def fetch_and_ingest(spark: SparkSession, fetch: Callable[[], DataFrame], store: TableStore, run_dir: str) -> IngestResult:
+    """Fetch issues and ingest them in one job.
+
+    ``fetch`` makes the requests and gives one landed-page row per reply: from the
+    live tracker (``read_tracker_pages``) or from recorded pages
+    (``replayed_fetches``).  Replies are saved under ``run_dir/replies`` before
+    anything else reads them, so no later step asks the tracker again.
+    ``run_dir/page_log`` then logs every request with its status and number of
+    issues, and ``run_dir/runs`` tells which runs were skipped because all fetches
+    failed.
+    """
+    path = os.path.join(run_dir, "replies")
+    fetch().write.mode("errorifexists").parquet(path)
+    return ingest_stage(spark, spark.read.parquet(path), store, run_dir)
+
+
+def fetch_and_ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every fetch of the landed pages again, with those pages as the tracker, and ingest the replies."""
+    store, run_dir = _fresh_store(spark, data_dir)
+    result = fetch_and_ingest(spark, lambda: replies.replayed_fetches(_pages(spark, data_dir)), store, run_dir)
+    return result.tasks.select("task_key", "task_id", *merge.TASK_INGESTED)
+
+
+def reconcile_tasks_with_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored tasks the tracker still lists, and which were removed there."""
+    _, run_dir = _fresh_store(spark, data_dir)
+    listed = fs.built_once(spark, os.path.join(run_dir, "listed"), lambda: reconcile.listed_keys(_pages(spark, data_dir)))
+    return reconcile.reconcile_tasks(read_table(spark, data_dir, "tasks"), listed)
+
+
+def mask_names_in_task_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace employees' names inside task texts by their codes; writes a new tasks snapshot."""
+    store, run_dir = _fresh_store(spark, data_dir)
+    masked = fs.built_once(spark, os.path.join(run_dir, "masked"), lambda: names.mask_names(store.read("tasks"), store.read("employees")))
+    store.write("tasks", masked)
+    return masked.select("task_id", "text", "names_masked")
