@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions.columns import midnight, ntz, run_stamp
@@ -131,61 +133,74 @@ def profile_employee_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ stage 5
 
 
-def match_scores(spark: SparkSession, tasks: DataFrame, employees: DataFrame, as_of, seed: int = 42,
-                 rounds: int = scoring.GBT_ROUNDS):
-    """Fit the match model on training pairs; score planning tasks against active employees.
+@dataclass
+class MatchModel:
+    """The fitted match score, and everything it takes to score tasks and employees."""
 
-    Returns (scores, training pairs, fitted model, assembled training rows).
-    """
-    tenure = profiles.employee_tenure(profiles.employee_activity_span(tasks), as_of)
-    pairs = matching.training_pairs(tasks, employees, tenure)
+    model: GBTRegressionModel
+    stats: DataFrame
+    factors: DataFrame
+    pairs: DataFrame
+    train: DataFrame
+    plan: DataFrame
+    pool: DataFrame
+
+    def top(self) -> DataFrame:
+        """The best three employees of the pool for every planned task."""
+        return scoring.top_matches(self.model, self.stats, self.factors, self.plan, self.pool)
+
+    def scores(self) -> DataFrame:
+        """Score of every planned task and employee of the pool."""
+        product = scoring.candidate_pairs(self.plan, self.pool)
+        return scoring.score(self.model, scoring.assemble(product, self.stats, self.factors)).select("task_key", "employee_code", "score")
+
+    def release(self) -> None:
+        """Free the cached tables, once all scores needed are saved."""
+        self.factors.unpersist()
+        self.train.unpersist()
+
+
+def fit_match(history: DataFrame, plan_tasks: DataFrame, employees: DataFrame, as_of, seed: int = 42, rounds: int = scoring.GBT_ROUNDS) -> MatchModel:
+    """Learn the match score from the assignments in ``history``, to score ``plan_tasks`` against active employees."""
+    tenure = profiles.employee_tenure(profiles.employee_activity_span(history), as_of)
+    pairs = matching.training_pairs(history, employees, tenure)
     stats = matching.standardisation_stats(matching.match_features(pairs))
     docs = pairs.select("task_key", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["task_key"])
     idf, vectors, k = text_jobs.text_factor_model(docs)
-    plan = matching.planning_filter(tasks).select(
+    plan = matching.planning_filter(plan_tasks).select(
         "task_key", F.col("skills").alias("task_skill_list"), "status", "issue_type",
         F.coalesce("text", F.lit("")).alias("text"),
     )
     factor_docs = docs.unionByName(plan.select("task_key", "text")).dropDuplicates(["task_key"])
     factors = TF.project_factors(TF.tfidf(factor_docs, idf), vectors, k, factor_docs).cache()
-
     train = scoring.assemble(pairs, stats, factors).cache()
     model = scoring.fit_match_model(train, seed, rounds)
-
     pool = matching.active_employees(employees).select(
         "employee_code", F.col("skills").alias("employee_skill_list")
     ).join(tenure.select("employee_code", "tenure"), "employee_code", "left").withColumn(
         "tenure", F.coalesce("tenure", F.lit(0.0))
     )
-    product = scoring.candidate_pairs(plan.drop("text"), pool)
-    scored = scoring.score(model, scoring.assemble(product, stats, factors)).select("task_key", "employee_code", "score")
-    return scored, pairs, model, train
+    return MatchModel(model, stats, factors, pairs, train, plan.drop("text"), pool)
 
 
 def score_task_employee_pairs(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Learned match score for every planning task against every active employee."""
     store, out = fresh_store(spark, data_dir)
-    scored, _, _, _ = match_scores(spark, store.read("tasks"), store.read("employees"), as_of)
-    path = os.path.join(out, "scores")
-    scored.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    tasks = store.read("tasks")
+    fitted = fit_match(tasks, tasks, store.read("employees"), as_of)
+    scores = fs.built_once(spark, os.path.join(out, "scores"), fitted.scores)
+    fitted.release()
+    return scores
 
 
 def recommend_stage(spark: SparkSession, store: TableStore, as_of: dt.date = DEFAULT_AS_OF, seed: int = 42) -> DataFrame:
     """Top three by learned score, gated on levels and monthly capacity; saved into a tasks snapshot."""
     tasks, employees = store.read("tasks"), store.read("employees")
-    scored, pairs, _, _ = match_scores(spark, tasks, employees, as_of, seed)
-    scores_path = os.path.join(store.warehouse, "_scores", uuid.uuid4().hex)
-    scored.write.mode("errorifexists").parquet(scores_path)
-    scored = spark.read.parquet(scores_path)
-    ranked = scored.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("task_key").orderBy(F.col("score").desc(), F.col("employee_code"))
-        ).cast("int"),
-    ).where(F.col("rank") <= matching.TOP_K)
+    fitted = fit_match(tasks, tasks, employees, as_of, seed)
+    ranked = fs.built_once(spark, os.path.join(store.warehouse, "_top_matches", uuid.uuid4().hex), fitted.top)
+    fitted.release()
     gated = matching.gate_requirements(ranked, tasks, employees)
-    max_hours = pairs.agg(F.max("hours").alias("max_hours"))
+    max_hours = fitted.pairs.agg(F.max("hours").alias("max_hours"))
     loads = matching.scored_loads(gated, matching.planning_tasks(tasks), max_hours)
     return save_candidates(store, matching.allocate_capacity(loads), as_of)
 

@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from staffwise.operators import effort, labels as L, matching, profiles, tagging
+from staffwise.operators import effort, labels as L, matching, profiles, scoring, tagging
+from staffwise.plans import backtest as B
 from staffwise.plans import stages as S
 from staffwise.plans import text as X
 from staffwise.plans import workforce as W
@@ -82,21 +83,53 @@ def test_tag_stage_output(spark, sf_dir):
         assert all(s.hours == hours[r.task_key] for s in r.skills)
 
 
-def test_match_model_beats_the_mean_on_held_out_pairs(spark):
-    # At sf0.01 the held-out fifth is under a hundred pairs of heavy-tailed hours; sf0.1 has enough.
+def test_match_scores_of_held_out_pairs_rank_like_their_speed(spark):
     data_dir = os.path.join(data_root(), "sf0.1")
     tasks, employees = read_table(spark, data_dir, "tasks"), read_table(spark, data_dir, "employees")
-    _, pairs, _, train = S.match_scores(spark, tasks, employees, W.DEFAULT_AS_OF, rounds=1)
-    rows = train.where(F.col("speed_target").isNotNull()).withColumn("_h", F.pmod(F.xxhash64("task_key"), F.lit(5)))
-    fit_rows, held = rows.where("_h != 0"), rows.where("_h = 0")
-    from staffwise.operators import scoring
-
-    model = scoring.fit_match_model(fit_rows, rounds=200)
-    mean = fit_rows.agg(F.avg("speed_target")).first()[0]
-    scored = model.transform(held)
-    mse = scored.agg(F.avg((F.col("prediction") - F.col("speed_target")) ** 2)).first()[0]
-    base = held.agg(F.avg((F.lit(mean) - F.col("speed_target")) ** 2)).first()[0]
-    assert mse < base
+    fitted = S.fit_match(tasks, tasks, employees, W.DEFAULT_AS_OF, rounds=1)
+    rows = fitted.train.where(F.col("speed_target").isNotNull()).withColumn("_h", F.pmod(F.xxhash64("task_key"), F.lit(5)))
+    assert rows.count() > 2000
+    scored = scoring.fit_match_model(rows.where("_h != 0")).transform(rows.where("_h = 0")).select("prediction", "speed_target").toPandas()
+    ranks = scored.rank()  # ties share their mean rank
+    assert ranks["prediction"].corr(ranks["speed_target"]) > 0.1
+    fitted.release()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_best_matches_are_those_of_the_full_product(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    tasks, employees = read_table(spark, data_dir, "tasks"), read_table(spark, data_dir, "employees")
+    # More employees than skill sets, some alike in all but their code.
+    employees = employees.unionByName(employees.withColumn("employee_code", F.concat(F.lit("0"), "employee_code"))).withColumn("is_active", F.lit(True))
+    fitted = S.fit_match(tasks, tasks, employees, W.DEFAULT_AS_OF, rounds=12)
+    want = {}
+    for r in fitted.scores().collect():
+        want.setdefault(r.task_key, []).append((-r.score, r.employee_code))
+    got = {(r.task_key, r.rank): (-r.score, r.employee_code) for r in fitted.top().collect()}
+    assert got == {(key, i): pair for key, pairs in want.items() for i, pair in enumerate(sorted(pairs)[:3], 1)}
+    fitted.release()
+
+
+def test_backtest_learns_nothing_from_later_tasks(spark, sf_dir):
+    tasks, employees = read_table(spark, sf_dir, "tasks"), read_table(spark, sf_dir, "employees")
+    later = F.col("changed_at") >= F.lit(str(B.BACKTEST_CUTOFF)).cast("timestamp_ntz")
+    changed = tasks.withColumns({
+        "spent_seconds": F.when(later, F.col("spent_seconds") * 7 + 3600).otherwise(F.col("spent_seconds")),
+        "skills": F.when(later, F.transform("skills", lambda s: s.withField("hours", F.lit(99.0)))).otherwise(F.col("skills")),
+    })
+    result, fitted = B.backtest(tasks, employees, B.BACKTEST_CUTOFF, rounds=8)
+    rows = sorted(result.collect())
+    other, again = B.backtest(changed, employees.withColumns({"skills": F.lit(None).cast(employees.schema["skills"].dataType), "is_active": F.lit(False)}), B.BACKTEST_CUTOFF, rounds=8)
+    assert sorted(other.collect()) == rows
+    known = {r.employee_code for r in employees.collect()}
+    span = profiles.employee_activity_span(tasks.where(~later))
+    active = {r.employee_code for r in profiles.employee_active_flags(employees, span, B.BACKTEST_CUTOFF).where("is_active").collect()}
+    assert {r.task_key for r in rows} == {r.task_key for r in matching.planning_filter(tasks).where(later).collect() if r.assignee_code in known}
+    for r in rows:
+        assert len(set(r.candidates)) == min(3, len(active)) and set(r.candidates) <= active
+        assert r.assignee_active == (r.assignee_code in active) and r.hit == (r.assignee_code in r.candidates)
+    fitted.release()
+    again.release()
 
 
 def test_scores_cover_every_planning_task_and_active_employee(spark, small_dir):
