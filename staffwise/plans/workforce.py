@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.operators import effort, matching, merge, profiles
+from staffwise.operators import effort, matching, merge, profiles, staffing
 from staffwise.session import warehouse_dir
 from staffwise.sources import fs
 from staffwise.sources.tables import TableStore, read_table
@@ -122,11 +122,12 @@ def top_candidates_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.top_candidates_by_match(_tasks(spark, data_dir), _employees(spark, data_dir))
 
 
-def _skill_match_allocation(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+def _skill_match_allocation(spark: SparkSession, data_dir: str, as_of: dt.date, reachable: bool = False) -> DataFrame:
+    """With ``reachable``, no task asks for more than the highest level."""
     tasks = _tasks(spark, data_dir)
     employees = _employees(spark, data_dir)
     ranked = matching.top_candidates_by_match(tasks, employees)
-    gated = matching.gate_requirements(ranked, tasks, employees)
+    gated = matching.gate_requirements(ranked, staffing.within_levels(tasks) if reachable else tasks, employees)
     max_hours = _pairs(spark, data_dir, as_of).agg(F.max("hours").alias("max_hours"))
     loads = matching.scored_loads(gated, matching.planning_tasks(tasks), max_hours)
     return matching.allocate_capacity(loads)
@@ -149,6 +150,26 @@ def collect_candidates_by_match(spark: SparkSession, data_dir: str, as_of: dt.da
     return save_candidates(store, _skill_match_allocation(spark, data_dir, as_of), as_of)
 
 
+def _planned(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    accepted = matching.accepted_candidates(_skill_match_allocation(spark, data_dir, as_of, reachable=True))
+    return staffing.planned_candidates(_tasks(spark, data_dir), accepted)
+
+
+def staffing_plan_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every planning task with all its skills and candidates, also when nobody can take it."""
+    return staffing.staffing_plan(_planned(spark, data_dir, as_of), _employees(spark, data_dir), read_table(spark, data_dir, "projects"))
+
+
+def staffing_gap_by_skill(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per month and skill, the planned work that has no candidate, and how many people it would take."""
+    return staffing.staffing_gaps(_planned(spark, data_dir, as_of), _employees(spark, data_dir))
+
+
+def project_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished tasks, effort and estimate accuracy per project and month, against others and the month before."""
+    return staffing.project_performance(_tasks(spark, data_dir), read_table(spark, data_dir, "projects"))
+
+
 def save_candidates(store: TableStore, allocation: DataFrame, as_of: dt.date) -> DataFrame:
     """Write each task's accepted candidates into a new tasks snapshot; other tasks keep theirs."""
     tasks = store.read("tasks")
