@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.storage import saved
@@ -29,12 +29,11 @@ def components(edges: DataFrame) -> DataFrame:
     """
     current, before = edges.where("a <> b").select("a", "b").distinct(), None
     while True:
-        # Counted while writing, without a job of its own.
-        seen = Observation()
-        current = saved(current.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "edges")
-        if seen.get == before or not seen.get["n"]:
+        current = saved(current, "edges")
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = seen.get
+        before = state
         current = _stars(_stars(current, larger=True), larger=False)
 
 
