@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.functions.columns import midnight, ntz, run_stamp
+from staffwise.functions.columns import as_date, ntz, run_stamp
 from staffwise.operators import effort, labels as L, matching, merge, profiles, scoring, tagging
 from staffwise.operators import textfeatures as TF
 from staffwise.plans import ingest as ingest_jobs
@@ -214,6 +214,35 @@ def recommend_task_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ all stages
 
 
+# Tables that each stage reads, and those it writes.
+STAGES = {
+    "ingest": (["issue_pages", "tasks", "employees", "projects"], ["tasks", "employees", "projects"]),
+    "estimate": (["tasks"], ["tasks"]),
+    "tag": (["tasks", "task_labels"], ["tasks"]),
+    "profile": (["tasks", "employees"], ["employees"]),
+    "recommend": (["tasks", "employees"], ["tasks"]),
+    "report": (["tasks", "employees", "projects"], reporting.REPORT_NAMES),
+}
+
+
+def run_stage(spark: SparkSession, name: str, store: TableStore, out: str, as_of: dt.date) -> tuple[DataFrame, str]:
+    """Run one of ``STAGES``; returns what it produced and where its snapshot or output went."""
+    run_at = dt.datetime(as_of.year, as_of.month, as_of.day)
+    if name == "report":
+        tables = (store.read(table) for table in STAGES[name][0])
+        folder, counts = reporting.publish_reports(spark, *tables, os.path.join(out, "reports"), as_of)
+        return counts, folder
+    jobs = {
+        "ingest": lambda: ingest_jobs.ingest_stage(spark, store.read("issue_pages"), store, os.path.join(out, "ingest")).tasks,
+        "estimate": lambda: estimate_stage(spark, store),
+        "tag": lambda: tag_stage(spark, store, run_at),
+        "profile": lambda: profile_stage(spark, store, as_of),
+        "recommend": lambda: recommend_stage(spark, store, as_of),
+    }
+    produced = jobs[name]()
+    return produced, store.latest_path(STAGES[name][1][0])
+
+
 def run_stages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Ingest, estimate, tag, profile, recommend and report in order; stop at the first failure.
 
@@ -222,21 +251,9 @@ def run_stages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_O
     """
     store, out = fresh_store(spark, data_dir)
     done = []
-
-    def record(stage, df, where):
-        done.append((stage, int(df.count()), where))
-
-    result = ingest_jobs.ingest_stage(spark, store.read("issue_pages"), store, os.path.join(out, "ingest"))
-    record("ingest", result.tasks, store.latest_path("tasks"))
-    record("estimate", estimate_stage(spark, store), store.latest_path("tasks"))
-    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    record("tag", tag_stage(spark, store, dt.datetime(day.year, day.month, day.day)), store.latest_path("tasks"))
-    record("profile", profile_stage(spark, store, as_of), store.latest_path("employees"))
-    record("recommend", recommend_stage(spark, store, as_of), store.latest_path("tasks"))
-    folder, counts = reporting.publish_reports(
-        spark, store.read("tasks"), store.read("employees"), store.read("projects"), os.path.join(out, "reports"), as_of
-    )
-    record("report", counts, folder)
+    for name in STAGES:
+        produced, where = run_stage(spark, name, store, out, as_date(as_of))
+        done.append((name, int(produced.count()), where))
     return spark.createDataFrame(done, "stage string, rows bigint, output string")
 
 

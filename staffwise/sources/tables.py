@@ -148,3 +148,7 @@ class TableStore:
         path = os.path.join(self.warehouse, name, f"snapshot={nxt}")
         df.select([f.name for f in SCHEMAS[name].fields]).write.mode("errorifexists").parquet(path)
         return path
+
+    def rows(self, name: str) -> int:
+        """Rows of the newest version, from the counts that writing left in the Parquet footers."""
+        return self.spark.read.parquet(self.latest_path(name)).count()
