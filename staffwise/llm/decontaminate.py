@@ -299,7 +299,7 @@ def _hits(phrases: Phrases):
     return look
 
 
-def _merged(text: str, hit_items: str, turns: str) -> Column:
+def _merged(text: Column, hit_items: Column, turns: Column) -> Column:
     """What ``matches`` gives, from the hits of all parts."""
 
     @arrow_udf(FOUND)
@@ -318,7 +318,10 @@ def _merged(text: str, hit_items: str, turns: str) -> Column:
 
 
 def with_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``documents`` with a ``found`` column: the matches of all benchmark phrases in ``text``."""
+    """``documents`` with a ``found`` column: the matches of all benchmark phrases in ``text``.
+
+    The other columns stay; one called ``found`` is replaced.
+    """
     parts = benchmark_parts(benchmark, size)
     phrases, following = next(parts), next(parts, None)
     if following is None:
@@ -330,8 +333,9 @@ def with_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW)
         hits = found if hits is None else hits.unionByName(found)
         phrases, following = following, next(parts, None)
     merged = hits.groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("hit_items"))).alias("hit_items"), F.flatten(F.collect_list("turns")).alias("turns"))
-    joined = documents.withColumn("text_key", key).join(merged, "text_key", "left")
-    return joined.select(*documents.columns, _merged("text", "hit_items", "turns").alias("found"))
+    joined = documents.join(merged, F.sha2(documents["text"].cast("binary"), 256) == merged["text_key"], "left")
+    kept = [documents[c] for c in documents.columns if c != "found"]
+    return joined.select(*kept, _merged(documents["text"], merged["hit_items"], merged["turns"]).alias("found"))
 
 
 def without_spans(text: Column, found: Column) -> Column:

@@ -294,14 +294,14 @@ def without_repeats(documents: DataFrame, size: int = WINDOW, with_text: bool =
     """``documents`` with a ``passages`` column: word counts, a digest of the kept words, and the new text.
 
     ``passages.text`` is null where nothing was removed, and everywhere without
-    ``with_text``.
+    ``with_text``.  The other columns stay; one called ``passages`` is replaced.
     """
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = _suspect_pieces(keyed, size).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     repeats = ordered.mapInArrow(_repeats(size), "doc_id long, start int, bits int")
     lists = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "bits")).alias("repeats")).withColumnRenamed("doc_id", "repeats_of")
-    joined = documents.join(lists.hint("shuffle_hash"), documents["doc_id"].cast("long") == F.col("repeats_of"), "left")
-    return joined.select(*(documents[c] for c in documents.columns), _cut(size, with_text)(documents["text"], F.col("repeats")).alias("passages"))
+    joined = documents.join(lists.hint("shuffle_hash"), documents["doc_id"].cast("long") == lists["repeats_of"], "left")
+    return joined.select(*(documents[c] for c in documents.columns if c != "passages"), _cut(size, with_text)(documents["text"], lists["repeats"]).alias("passages"))
 
 
 def kept_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ difference of its two log-likelihoods divided by its length, and the threshold
 is the score that best separates examples held out from the counts.
 
 Everything is built from DataFrame functions.  Null URLs and URLs without
-``://`` have an empty host and path, and are judged like any other.
+``://`` have an empty host and path, and are judged like any other.  Rules look at
+host and path, the language models at the whole URL.  Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -92,11 +93,10 @@ def log_ratios(grams: DataFrame) -> DataFrame:
 def judge(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Add host, path, rule, score, and verdict to ``page_id, url``."""
     host, path = url_parts(F.col("url"))
-    parts = urls.select("page_id", host.alias("host"), path.alias("path"))
+    parts = urls.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("address"))
     parts = parts.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     # The same address is judged once, however many pages have it.
-    address = F.concat("host", "path")
-    texts = parts.select(address.alias("address"), "fit.verdict").distinct()
+    texts = parts.select("address", "fit.verdict").distinct()
     held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
     exploded = texts.select("address", F.when(~held_out, F.col("verdict")).alias("example"), F.explode(_sequences(F.col("address"))).alias("gram"))
     seen = exploded.groupBy("gram").agg(
@@ -108,7 +108,7 @@ def judge(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     scores = saved(scores.join(texts, "address"), "url-scores")
     threshold = calibrate(scores.where(held_out & F.col("verdict").isNotNull()))
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    joined = parts.withColumn("address", address).join(scores.select("address", "score"), "address", "left")
+    joined = parts.join(scores.select("address", "score"), "address", "left")
     return joined.select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", judged).alias("verdict"), "score")
 
 

@@ -81,8 +81,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest inner products per query; both inputs have ``id long, v array<long>``.
 
     Every group of queries meets every group of candidates in a task of its
-    own; ties go to the smaller id.
+    own; ties go to the smaller id.  Rows with equal ids count as one, with the
+    smallest vector.
     """
+    queries, candidates = (rows.groupBy("id").agg(F.min("v").alias("v")) for rows in (queries, candidates))
     query_groups = max(1, -(-queries.count() // QUERY_GROUP))
     candidate_groups = max(1, -(-candidates.count() // CANDIDATE_GROUP))
 
