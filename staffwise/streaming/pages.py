@@ -64,12 +64,12 @@ _ISSUE_NULLS = [
 
 
 def _landed_rows(stream: DataFrame) -> DataFrame:
-    """Deduplicated, classified pages as landed rows.
+    """The pages of a deduplicated stream, classified, as landed rows.
 
     One row per issue of a usable page; one row (issue columns null) per
     usable page without issues and per unusable page, which keeps its body.
     """
-    classified = pages.classify_pages(stream).withColumnRenamed("project_key", "page_project_key")
+    classified = pages.classify_rows(stream).withColumnRenamed("project_key", "page_project_key")
     usable = classified.where(F.col("reason").isNull())
     rows = usable.select(
         *_PAGE_COLUMNS,
@@ -137,7 +137,7 @@ def fetch_health_stream(stream: DataFrame, sink_dir: str, checkpoint: str, avail
     Each trigger writes the complete current table to ``sink_dir/epoch=<n>``;
     a replayed trigger finds its folder complete and leaves it.
     """
-    health = pages.fetch_health(pages.classify_pages(stream.dropDuplicates(["page_id"])))
+    health = pages.fetch_health(pages.classify_rows(stream.dropDuplicates(["page_id"])))
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         target = os.path.join(sink_dir, f"epoch={epoch:012d}")
