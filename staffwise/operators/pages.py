@@ -177,13 +177,13 @@ def latest_issue_state(records: DataFrame) -> DataFrame:
     return records.groupBy("task_key").agg(best.alias("r")).select("task_key", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def batch_dimensions(records: DataFrame) -> DataFrame:
-    """Distinct (kind, code, name) of employees and projects named in the records."""
+def batch_dimensions(records: DataFrame, *keep: str) -> DataFrame:
+    """Distinct (kind, code, name) of employees and projects named in the records, for each value of ``keep``."""
     employees = records.where(F.col("assignee_code").isNotNull()).select(
-        F.lit("employee").alias("kind"), F.col("assignee_code").alias("code"), F.col("employee_name").alias("name")
+        *keep, F.lit("employee").alias("kind"), F.col("assignee_code").alias("code"), F.col("employee_name").alias("name")
     )
     projects = records.where(F.col("project_code").isNotNull()).select(
-        F.lit("project").alias("kind"), F.col("project_code").alias("code"), F.col("project_key").alias("name")
+        *keep, F.lit("project").alias("kind"), F.col("project_code").alias("code"), F.col("project_key").alias("name")
     )
     return employees.unionByName(projects).distinct()
 

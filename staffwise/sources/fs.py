@@ -28,15 +28,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def finished(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table that ``built_once`` saved under ``folder``, or None if no build finished."""
+    for name in sorted(list_names(spark, folder)):
+        if exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    return None
+
+
 def built_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table saved under ``folder``, built and saved first if no earlier build finished.
 
     Every build writes to a folder of its own, so one that was stopped blocks
     no later one.
     """
-    for name in sorted(list_names(spark, folder)):
-        if exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{name}")
+    found = finished(spark, folder)
+    if found is not None:
+        return found
     path = f"{folder}/{uuid.uuid4().hex}"
     build().write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -1,24 +1,19 @@
 """Continuous ingest of landed tracker pages with Structured Streaming.
 
-Two streaming queries read the landing folder as pages arrive (in landing
-order, late and repeated rows included):
-
-* ``land_pages`` keeps one row per ``page_id`` with streaming
-  deduplication (its state lives in the checkpoint), classifies each page
-  and writes quarantined pages (reason and body) and the flattened,
-  pseudonymised issue records to a Parquet file sink.  The file sink and
-  the checkpoint together make the landing exactly-once: after a stop the
-  query resumes from its last committed offsets, and rows are neither lost
-  nor written twice.
+Two streaming queries read the landing folder as pages arrive (late and
+repeated rows included):
+
+* ``ingest_pages`` merges the pages of every trigger into the stored task,
+  employee and project tables, so these are current while the stream runs.
+  Its state is the newest record of each task and run; by it, a late row of an
+  older run never replaces a newer one.  A trigger reads the new pages and that
+  state, not everything that has landed.
 * ``fetch_health_stream`` keeps the per-fetch counts current as a stateful
   streaming aggregation over deduplicated pages.
 
-``merge_landed`` turns what has landed so far into the merged task,
-employee and project tables.  Whether a run is skipped depends on all of
-its rows, and the newest run must win whenever its rows land, so the merge
-is recomputed from the landed records rather than applied row by row: it is
-a pure function of the landed set, so rerunning it after a stop gives the
-same tables.
+Each trigger writes to folders of its own.  One that is repeated after a stop
+finds what it had finished and goes on from there, so rows are neither lost nor
+merged twice.  Only the folders of the last two triggers are read again.
 """
 
 from __future__ import annotations
@@ -37,7 +32,7 @@ from staffwise.sources import fs
 from staffwise.sources.tables import ISSUE_PAGES_SCHEMA, TableStore
 
 _LANDED_COLUMNS = [
-    "page_id", "run_id", "page_project_key", "key_from", "start_at", "status_code", "reason", "issue_count", "body",
+    "page_id", "run_id", "page_project_key", "key_from", "start_at", "status_code", "reason", "issue_count", "ended", "body",
     "position", "issue_key", "changed_at", "spent_seconds", "assignee_name", "status", "issue_type", "text",
     "employee_name", "assignee_code", "project_key", "project_code", "task_key",
 ]
@@ -54,81 +49,121 @@ def read_landing(spark: SparkSession, folder: str, max_files: int | None = None)
     return reader.parquet(folder)
 
 
-_PAGE_COLUMNS = ("page_id", "run_id", "page_project_key", "key_from", "start_at", "status_code", "reason", "issue_count")
-_ISSUE_NULLS = [
-    ("position", "int"), ("issue_key", "string"), ("changed_at", "timestamp_ntz"), ("spent_seconds", "bigint"),
-    ("assignee_name", "string"), ("status", "string"), ("issue_type", "string"), ("text", "string"),
-    ("employee_name", "string"), ("assignee_code", "string"), ("project_key", "string"), ("project_code", "string"),
-    ("task_key", "string"),
-]
+_PAGE_COLUMNS = ("page_id", "run_id", "page_project_key", "key_from", "start_at", "status_code", "reason", "issue_count", "ended")
 
 
-def _landed_rows(stream: DataFrame) -> DataFrame:
-    """The pages of a deduplicated stream, classified, as landed rows.
+def _landed_rows(batch: DataFrame) -> DataFrame:
+    """The pages of one trigger, classified, as landed rows.
 
-    One row per issue of a usable page; one row (issue columns null) per
-    usable page without issues and per unusable page, which keeps its body.
+    One row per issue of a usable page; one row without a position per usable
+    page without issues and per unusable page, which keeps its body.  ``ended``
+    tells the last page of a fetch: it has no issues, or reaches the announced total.
     """
-    classified = pages.classify_rows(stream).withColumnRenamed("project_key", "page_project_key")
-    usable = classified.where(F.col("reason").isNull())
-    rows = usable.select(
-        *_PAGE_COLUMNS,
-        F.posexplode(F.from_json("body", "struct<issues:array<string>>")["issues"]).alias("position", "raw_issue"),
-    ).withColumn("position", F.col("position").cast("int"))
-    issues = pages.pseudonymise(pages.flatten_issues(rows, keep=_PAGE_COLUMNS + ("position",)))
-    issues = issues.withColumn("body", F.lit(None).cast("string"))
-    nulls = {c: F.lit(None).cast(t) for c, t in _ISSUE_NULLS}
-    empty_pages = usable.where(F.col("issue_count") == 0).select(*_PAGE_COLUMNS).withColumns(nulls).withColumn(
-        "body", F.lit(None).cast("string")
-    )
-    bad = classified.where(F.col("reason").isNotNull()).select(*_PAGE_COLUMNS, "body").withColumns(nulls)
-    return (
-        issues.select(*_LANDED_COLUMNS)
-        .unionByName(empty_pages.select(*_LANDED_COLUMNS))
-        .unionByName(bad.select(*_LANDED_COLUMNS))
+    usable = F.col("reason").isNull()
+    page = F.when(usable, F.from_json("body", "struct<total:bigint, issues:array<string>>"))
+    reached = F.col("start_at") + F.col("issue_count") >= page["total"]
+    rows = (
+        pages.classify_rows(batch)
+        .withColumnRenamed("project_key", "page_project_key")
+        .withColumn("ended", F.coalesce((F.col("issue_count") == 0) | reached, F.lit(False)))
+        .select(*_PAGE_COLUMNS, F.when(~usable, F.col("body")).alias("body"), F.posexplode_outer(page["issues"]).alias("position", "raw_issue"))
     )
+    return pages.pseudonymise(pages.flatten_issues(rows, keep=(*_PAGE_COLUMNS, "body", "position"))).select(_LANDED_COLUMNS)
 
 
-def land_pages(stream: DataFrame, landed_path: str, checkpoint: str, available_now: bool = True):
-    """Start the exactly-once landing query; returns the StreamingQuery."""
-    deduplicated = stream.dropDuplicates(["page_id"])
-    writer = (
-        _landed_rows(deduplicated)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+def _fetches(rows: DataFrame) -> DataFrame:
+    """Per fetch, whether a request failed and whether its last page is there."""
+    return rows.groupBy("run_id", "page_project_key", "key_from").agg(F.max("failed").alias("failed"), F.max("ended").alias("ended"))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per task and run, the record furthest down the pages."""
+    place = ["start_at", "position"]
+    best = F.max_by(F.struct(*place, *merge.TASK_INGESTED), F.struct(*place))
+    return rows.groupBy("task_key", "run_id").agg(best.alias("r")).select("task_key", "run_id", "r.*")
+
+
+def _after_trigger(spark: SparkSession, root: str, epoch: int) -> dict[str, DataFrame]:
+    """The state after trigger ``epoch``: that of the trigger before it and the newly landed rows, reduced by key."""
+    landed = fs.finished(spark, os.path.join(root, "landed", f"epoch={epoch}"))
+    issues = landed.where(F.col("position").isNotNull())
+    failed = F.col("status_code").isNull() | (F.col("status_code") != 200)
+    named = pages.batch_dimensions(issues, "run_id")
+    new = {
+        "fetches": (landed.withColumn("failed", failed).select("run_id", "page_project_key", "key_from", "failed", "ended"), _fetches),
+        "records": (issues.select("task_key", "run_id", "start_at", "position", *merge.TASK_INGESTED), _newest),
+        "names": (named, DataFrame.distinct),
+    }
+
+    def reduced(name: str) -> DataFrame:
+        rows, reduce = new[name]
+        before = fs.finished(spark, os.path.join(root, name, f"epoch={epoch - 1}"))
+        return reduce(rows if before is None else before.unionByName(rows))
+
+    return {name: fs.built_once(spark, os.path.join(root, name, f"epoch={epoch}"), lambda name=name: reduced(name)) for name in new}
+
+
+def _current(state: dict[str, DataFrame], all_landed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Latest record per task, and the names, of the runs that count.
+
+    A run counts once one of its fetches came to its end without a failure, as
+    nothing that lands later can make it a skipped run.  With ``all_landed``, any
+    fetch without a failure will do.
+    """
+    sound = ~F.col("failed") & (F.col("ended") | F.lit(all_landed))
+    runs = state["fetches"].where(sound).select("run_id").distinct()
+    records, names = (state[name].join(runs, "run_id", "left_semi") for name in ("records", "names"))
+    return pages.latest_issue_state(records), names.drop("run_id").distinct()
+
+
+def _merge_new(store: TableStore, now: tuple[DataFrame, DataFrame], before: tuple[DataFrame, DataFrame] | None) -> None:
+    """Merge what ``now`` holds beyond ``before`` into new task, employee and project snapshots."""
+    tasks, names = now if before is None else (new.subtract(old) for new, old in zip(now, before, strict=True))
+    stamp = ntz(store.spark.range(1).select(run_stamp()).first()[0])
+    if not tasks.isEmpty():
+        store.write("tasks", merge.upsert_tasks(store.read("tasks"), tasks, stamp))
+    if not names.isEmpty():
+        store.write("employees", merge.upsert_employees(store.read("employees"), names, stamp))
+        store.write("projects", merge.upsert_projects(store.read("projects"), names, stamp))
+
+
+_STATE = ("fetches", "records", "names")
+
+
+def _saved_state(spark: SparkSession, root: str, epoch: int) -> dict[str, DataFrame] | None:
+    state = {name: fs.finished(spark, os.path.join(root, name, f"epoch={epoch}")) for name in _STATE}
+    return None if None in state.values() else state
+
+
+def ingest_pages(stream: DataFrame, store: TableStore, root: str, available_now: bool = True):
+    """Start the query that keeps the tables of ``store`` current; returns the StreamingQuery.
+
+    ``root`` keeps its progress: ``landed`` (every page's issues, and unusable
+    pages with reason and body), the state, and the checkpoint.
+    """
+    spark = store.spark
+
+    def merge_trigger(batch: DataFrame, epoch: int) -> None:
+        fs.built_once(batch.sparkSession, os.path.join(root, "landed", f"epoch={epoch}"), lambda: _landed_rows(batch))
+        before = _saved_state(spark, root, epoch - 1)
+        _merge_new(store, _current(_after_trigger(spark, root, epoch)), before and _current(before))
+
+    writer = stream.dropDuplicates(["page_id"]).writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(landed_path)
-
-
-def landed_views(spark: SparkSession, landed_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(quarantine, fetch health, records) over the pages landed so far."""
-    landed = spark.read.parquet(landed_path)
-    page_level = landed.select(
-        "page_id", "run_id", F.col("page_project_key").alias("project_key"), "key_from", "start_at", "status_code",
-        "reason", "issue_count",
-    ).dropDuplicates(["page_id"])
-    quarantine = landed.where(F.col("reason").isNotNull())
-    health = pages.fetch_health(page_level)
-    runs = pages.run_health(health)
-    kept = runs.where(~F.col("skipped")).select("run_id")
-    records = landed.where(F.col("reason").isNull() & F.col("position").isNotNull()).join(kept, "run_id", "left_semi")
-    return quarantine, health, records
-
-
-def merge_landed(spark: SparkSession, landed_path: str, store: TableStore) -> DataFrame:
-    """Merge the latest landed record per key into new task, employee and project snapshots."""
-    _, _, records = landed_views(spark, landed_path)
-    stamp = ntz(spark.range(1).select(run_stamp()).first()[0])
-    dims = pages.batch_dimensions(records)
-    tasks = merge.upsert_tasks(store.read("tasks"), pages.latest_issue_state(records), stamp)
-    employees = merge.upsert_employees(store.read("employees"), dims, stamp)
-    projects = merge.upsert_projects(store.read("projects"), dims, stamp)
-    tasks_path = store.write("tasks", tasks)
-    store.write("employees", employees)
-    store.write("projects", projects)
-    return spark.read.parquet(tasks_path)
+    return writer.foreachBatch(merge_trigger).start()
+
+
+def merge_remaining(store: TableStore, root: str) -> None:
+    """Once every page has landed, merge the runs in which no fetch has a readable last page."""
+    epochs = [int(name.removeprefix("epoch=")) for name in fs.list_names(store.spark, os.path.join(root, "names"))]
+    state = _saved_state(store.spark, root, max(epochs)) if epochs else None
+    if state:
+        _merge_new(store, _current(state, all_landed=True), _current(state))
+
+
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable pages that have landed so far, with reason and body."""
+    return spark.read.parquet(os.path.join(root, "landed")).where(F.col("reason").isNotNull())
 
 
 def fetch_health_stream(stream: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True):
@@ -188,13 +223,12 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_tracker_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages landed by the streaming query, merged into the stored tables in ``data_dir``."""
+    """The task table that the stream keeps current, after it has read all pages in ``data_dir``."""
     root = stream_folder(spark, "ingest", data_dir)
-    landed = os.path.join(root, "landed")
-    query = land_pages(read_landing(spark, _STORED_PAGES.format(data_dir)), landed, os.path.join(root, "checkpoint"))
-    query.awaitTermination()
     store = TableStore(spark, data_dir, os.path.join(root, "tables"))
-    return merge_landed(spark, landed, store).select(
+    ingest_pages(read_landing(spark, _STORED_PAGES.format(data_dir)), store, root).awaitTermination()
+    merge_remaining(store, root)
+    return store.read("tasks").select(
         "task_key", "task_id", "changed_at", "spent_seconds", "project_code", "assignee_code", "status",
         "issue_type", "text",
     )
