@@ -152,7 +152,11 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 
 def pack(pieces: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Give each row of a stored ``token_pieces`` table a ``sequence_id`` and an ``offset`` in it."""
-    per_part = pieces.groupBy("part", "size_class").agg(F.count("*").alias("n"))
+    # One row per partition and class.  Saved, so that its size is known when the join below is planned:
+    # a small table goes to every task, a large one is joined by key.
+    counted = pieces.groupBy("part", "size_class").agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("size_class").orderBy("part")) - F.col("n")
+    per_part = saved(counted.withColumn("earlier", earlier), "places")
     histogram = np.zeros(classes + 1, np.int64)
     for row in per_part.groupBy("size_class").agg(F.sum("n").alias("n")).collect():
         histogram[row["size_class"]] = row["n"]
@@ -176,9 +180,8 @@ def pack(pieces: DataFrame, classes: int = CLASSES) -> DataFrame:
             out[0, rows], out[1, rows] = slot[:, 1] + rank[rows] - slot[:, 0], slot[:, 2]
         return pa.StructArray.from_arrays([pa.array(out[0]), pa.array(out[1])], ["sequence_id", "place"])
 
-    earlier = F.sum("n").over(Window.partitionBy("size_class").orderBy("part")) - F.col("n")
-    # Token ids are large, so they are shuffled only once, to their sequence.
-    ranked = pieces.join(F.broadcast(per_part.select("part", "size_class", earlier.alias("earlier"))), ["part", "size_class"])
+    # Token ids are large; with a small table they are shuffled only once, to their sequence.
+    ranked = pieces.join(per_part.drop("n"), ["part", "size_class"])
     seated = ranked.withColumn("seat", seat("size_class", F.col("rank_in_part") + F.col("earlier"))).withColumns({"sequence_id": F.col("seat.sequence_id"), "place": F.col("seat.place")})
     before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = seated.drop("part", "size_class", "rank_in_part", "earlier", "seat").withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))

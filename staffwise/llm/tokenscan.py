@@ -20,6 +20,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffwise.llm.storage import saved
+
 BLOCK_BYTES = 16_000_000
 
 
@@ -62,11 +64,13 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, dtype: str =
                 kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], ["file", "at", "head", "tail", "lengths"])
 
-    found = blocks.repartition("path", "at").mapInArrow(scan, "file string, at long, head long, tail long, lengths array<long>")
+    found = saved(blocks.repartition("path", "at").mapInArrow(scan, "file string, at long, head long, tail long, lengths array<long>"), "blocks")
+    # The lengths stay out of the windows, which see a few numbers per block of a file.
     order = Window.partitionBy("file").orderBy("at")
-    ended = F.when(F.col("head") >= 0, F.size("lengths") + 1).otherwise(0)
+    ended = F.when(F.col("head") >= 0, F.col("between") + 1).otherwise(0)
     scanned = (
-        found.withColumn("run", F.sum((F.col("head") >= 0).cast("long")).over(order))
+        found.select("file", "at", "head", "tail", F.size("lengths").alias("between"))
+        .withColumn("run", F.sum((F.col("head") >= 0).cast("long")).over(order))
         .withColumn("first", F.sum(ended).over(order) - ended)
         .withColumn("open", F.sum("tail").over(Window.partitionBy("file", "run").orderBy("at")))
         .withColumn("carried", F.lag("open", 1, 0).over(order))
@@ -74,5 +78,5 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, dtype: str =
     )
     closed = F.when(F.col("head") >= 0, F.concat(F.array(F.col("head") + F.col("carried")), "lengths")).otherwise(F.array().cast("array<long>"))
     rest = F.when(F.col("is_last") & (F.col("open") > 0), F.array("open")).otherwise(F.array().cast("array<long>"))
-    each = scanned.select("file", "first", F.posexplode(F.concat(closed, rest)).alias("i", "n_tokens"))
+    each = found.select("file", "at", "lengths").join(scanned, ["file", "at"]).select("file", "first", F.posexplode(F.concat(closed, rest)).alias("i", "n_tokens"))
     return each.select("file", (F.col("first") + F.col("i")).alias("document"), "n_tokens")
