@@ -110,6 +110,30 @@ def test_best_matches_are_those_of_the_full_product(spark, folder):
     fitted.release()
 
 
+def test_few_training_pairs_are_fitted_in_one_partition(spark, monkeypatch):
+    """Each boosting round runs a task per partition and tree level, so many small partitions cost most of the time."""
+    seen = []
+    fit = scoring.GBTRegressor.fit
+    monkeypatch.setattr(scoring.GBTRegressor, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()) or fit(self, data))
+    rows = spark.range(0, 60, 1, 30).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7 / 7).alias("speed_target"))
+    scoring.fit_match_model(scoring.VectorAssembler(inputCols=["x"], outputCol="features").transform(rows), rounds=2)
+    assert seen == [1]
+
+
+@pytest.mark.parametrize("wanted", ["top", "scores"])
+def test_scoring_is_dealt_by_the_number_of_tasks(spark, sf_dir, monkeypatch, wanted):
+    """Tasks are small, but each meets many employees: their size in bytes must not put them into one partition."""
+    seen = []
+    score = scoring.score
+    monkeypatch.setattr(scoring, "TASKS_PER_PARTITION", 20)
+    monkeypatch.setattr(scoring, "score", lambda model, pairs: seen.append(pairs.rdd.getNumPartitions()) or score(model, pairs))
+    tasks = read_table(spark, sf_dir, "tasks")
+    fitted = S.fit_match(tasks, tasks, read_table(spark, sf_dir, "employees"), W.DEFAULT_AS_OF, rounds=1)
+    getattr(fitted, wanted)()
+    assert seen == [fitted.plan.count() // 20 + 1]
+    fitted.release()
+
+
 def test_backtest_learns_nothing_from_later_tasks(spark, sf_dir):
     tasks, employees = read_table(spark, sf_dir, "tasks"), read_table(spark, sf_dir, "employees")
     later = F.col("changed_at") >= F.lit(str(B.BACKTEST_CUTOFF)).cast("timestamp_ntz")
