@@ -235,3 +235,15 @@ def test_joint_and_separate_linear_models_agree(spark):
         assert sorted(map(tuple, joint.collect())) == want
         assert sorted(map(tuple, separate.collect())) == want
     train.unpersist()
+
+
+def test_joint_model_finds_the_weights_of_separate_fits(spark):
+    """Made-up texts whose words only hint at a label, so that the best intercept is not zero."""
+    rows = [(f"k{i}", f"word{i % 4} note{i % 3}", ["a"] * (i % 4 == 0 or i % 7 == 0) + ["b"] * (i % 12 == 5)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "task_key string, text string, labels array<string>")
+    train = tagging.training_features(tagging.fit_features(docs), docs)
+    weights, labels, _ = tagging.fit_joint_model(train, ["a", "b"], "logistic_regression")
+    models = tagging.fit_label_models(train, ["a", "b"], "logistic_regression")
+    for column, label in enumerate(labels):
+        assert weights[:, column] == pytest.approx([*models[label].coefficients, models[label].intercept], abs=0.05)
+    train.unpersist()
