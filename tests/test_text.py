@@ -144,3 +144,12 @@ def test_fold_laws(spark, folder):
     for counts in by_stratum.values():
         sizes = [counts.get(f, 0) for f in range(5)]
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_terms_of_task_texts_are_counted_in_tasks_of_few_texts(spark, sf_dir, monkeypatch):
+    """Keys are small, but each text splits into many terms: the size of the keys must not put all texts into one task."""
+    seen = []
+    tfidf = TF.tfidf
+    monkeypatch.setattr(X, "TEXTS_PER_PARTITION", 50)
+    monkeypatch.setattr(TF, "tfidf", lambda docs, idf: seen.append(docs.rdd.getNumPartitions()) or tfidf(docs, idf))
+    assert seen == [X.text_factors(spark, sf_dir).count() // 50 + 1]
