@@ -66,7 +66,9 @@ def _landed_rows(batch: DataFrame) -> DataFrame:
         pages.classify_rows(batch)
         .withColumnRenamed("project_key", "page_project_key")
         .withColumn("ended", F.coalesce((F.col("issue_count") == 0) | reached, F.lit(False)))
-        .select(*_PAGE_COLUMNS, F.when(~usable, F.col("body")).alias("body"), F.posexplode_outer(page["issues"]).alias("position", "raw_issue"))
+        # Made in a step before the issues are listed, or each issue would carry the whole body along.
+        .withColumn("kept_body", F.when(~usable, F.col("body")))
+        .select(*_PAGE_COLUMNS, F.col("kept_body").alias("body"), F.posexplode_outer(page["issues"]).alias("position", "raw_issue"))
     )
     return pages.pseudonymise(pages.flatten_issues(rows, keep=(*_PAGE_COLUMNS, "body", "position"))).select(_LANDED_COLUMNS)
 

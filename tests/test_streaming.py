@@ -120,3 +120,11 @@ def test_tables_are_current_after_each_trigger(spark, small_dir, tmp_path):
     assert store.read("tasks").where("spent_seconds = 1004").count() == 1
     # This page reaches the announced total, so no empty page need follow.
     assert land((8, 5, 1, 200, 1005)) == [1005]
+
+
+def test_issues_of_a_trigger_do_not_carry_their_page_body(spark, small_dir):
+    """Else every issue would pass on the text of all issues of its page."""
+    plan = SP._landed_rows(I._pages(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    listing = next(line for line in plan.splitlines() if "Generate posexplode" in line)
+    carried = [column.split("#")[0] for column in listing.rsplit("[", 2)[1].split(", ")]
+    assert "page_id" in carried and "body" not in carried
